@@ -157,3 +157,37 @@ def with_scored(body: str) -> str:
         f"scored AS (SELECT l.*, {p} AS predicted_pd, {p} * l.loan_amount AS expected_loss FROM loans l)\n"
         f"{body}"
     )
+
+
+SEGMENT_STATS_SQL_BODY = """SELECT naics_sector, state, total_loans, total_portfolio_amount, total_expected_loss,
+  defaulted_loans, resolved_loans,
+  CASE WHEN resolved_loans > 0 THEN CAST(defaulted_loans AS DOUBLE) * 100.0 / resolved_loans ELSE 0.0 END
+    AS observed_default_rate_pct,
+  total_portfolio_amount / total_loans AS avg_loan_size,
+  CASE WHEN total_portfolio_amount <> 0 THEN total_expected_loss * 100.0 / total_portfolio_amount END
+    AS expected_loss_ratio_pct
+FROM (SELECT naics_sector, state, count(*) AS total_loans,
+    sum(loan_amount) AS total_portfolio_amount, sum(expected_loss) AS total_expected_loss,
+    count(*) FILTER (WHERE status = 'default') AS defaulted_loans,
+    count(*) FILTER (WHERE status IN ('default', 'paid-in-full')) AS resolved_loans
+  FROM scored GROUP BY naics_sector, state) g"""
+
+SCORECARD_SQL_BODY = """SELECT naics_sector, state, total_loans,
+  round_even(total_portfolio_amount * 100, 0) / 100 AS total_portfolio_amount,
+  round_even(total_expected_loss * 100, 0) / 100 AS total_expected_loss,
+  defaulted_loans, resolved_loans,
+  round_even(observed_default_rate_pct * 100, 0) / 100 AS observed_default_rate_pct,
+  round_even(avg_loan_size * 100, 0) / 100 AS avg_loan_size,
+  round_even(expected_loss_ratio_pct * 100, 0) / 100 AS expected_loss_ratio_pct,
+  CASE WHEN observed_default_rate_pct > 13 OR total_expected_loss >= thr THEN 'Tighten'
+       WHEN observed_default_rate_pct < 6 THEN 'Grow' ELSE 'Maintain' END AS recommended_action
+FROM (SELECT *, CASE WHEN count(*) OVER () <= 10 THEN 1e9
+                     ELSE quantile_cont(total_expected_loss, 0.9) OVER () END AS thr
+      FROM segments) s"""
+
+
+def with_scorecard(body: str) -> str:
+    """``body`` with ``loans``, ``scored``, ``segments`` and ``scorecard`` CTEs."""
+    return with_scored(
+        f", segments AS ({SEGMENT_STATS_SQL_BODY}),\nscorecard AS ({SCORECARD_SQL_BODY})\n{body}"
+    )
