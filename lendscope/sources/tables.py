@@ -63,3 +63,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def small_lookup(df: DataFrame, max_rows: int) -> DataFrame:
+    """Materialise a lookup table once and broadcast it only if it is within ``max_rows``.
+
+    The table is checkpointed to the shared checkpoint folder (which cuts its
+    lineage and makes the count free to reuse); beyond the bound it is
+    returned without a hint and joins fall back to a shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    from lendscope.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    n = stored.count()
+    return F.broadcast(stored) if n <= max_rows else stored
