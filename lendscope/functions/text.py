@@ -14,11 +14,17 @@ NULL_TOKENS = [
     "nan", "null",
 ]
 
-# Leading/trailing white space: every Unicode white-space character plus the
-# four ASCII information separators (0x1C-0x1F), which text stripping in the
-# source systems also removes.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_RE = rf"(?U)^{_WS}+|{_WS}+$"
+# Characters stripped from both ends of a value: every character that
+# Unicode-aware text stripping treats as white space (tab, line feed, vertical
+# tab, form feed, carriage return, the four information separators
+# 0x1C-0x1F, space, next line, no-break space, ogham space mark, the spaces
+# U+2000-U+200A, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with optional point and
 # fraction (or a point and fraction), optional exponent.
@@ -31,8 +37,8 @@ def null_tokens_to_null(c: Column) -> Column:
 
 
 def strip(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, _STRIP_RE, "")
+    """Remove leading and trailing white space of any kind (no regular expression)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def parse_decimal(c: Column) -> Column:

@@ -227,11 +227,16 @@ def train(spark: SparkSession, loans_df: DataFrame, C: float = 1.0) -> TrainingR
     vocab, scaling = _vocab_and_scaling(loans_df)
     split = split_resolved(loans_df).withColumn("features", M.feature_array(vocab, scaling))
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    weights = {r["target"]: r["weight"] for r in bounded_rows(M.class_weights(split), 2, "class weights")}
-    sizes = split.agg(F.count_if(~F.col("holdout")).alias("t"), F.count_if(F.col("holdout")).alias("h")).first()
-    fitted = M.fit_logistic(split.where(~F.col("holdout")), weights, vocab, scaling, C=C)
+    # One small aggregation gives class sizes, split sizes, weights and their sum.
+    cells = bounded_rows(split.groupBy("target", "holdout").count(), 4, "class x split counts")
+    rows = {r["target"]: r["count"] for r in cells if not r["holdout"]}
+    n_train = sum(rows.values())
+    n_holdout = sum(r["count"] for r in cells if r["holdout"])
+    weights = {c: n_train / (2.0 * n) for c, n in rows.items()}
+    fitted = M.fit_logistic(split.where(~F.col("holdout")), weights, vocab, scaling, C=C,
+                            sum_weights=sum(weights[c] * rows[c] for c in rows))
     holdout_scored = score_loans(split.where(F.col("holdout")).drop("features"), fitted.params())
-    return TrainingResult(fitted, sizes["t"], sizes["h"], holdout_scored, split)
+    return TrainingResult(fitted, n_train, n_holdout, holdout_scored, split)
 
 
 def coefficient_frame(spark: SparkSession, fitted: M.FittedModel) -> DataFrame:
