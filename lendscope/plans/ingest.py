@@ -151,6 +151,27 @@ def extract_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.quality_profile(read_table(spark, data_dir, "loan_extract"))
 
 
+def _profile_sql() -> str:
+    bad = {
+        "GrossApproval": S.decimal(S.strip("replace(replace(GrossApproval, '$', ''), ',', '')")) + " IS NULL",
+        "NaicsCode": S.sector("NaicsCode") + " = 'Unknown'",
+        "BorrState": S.state("BorrState") + " = 'Unknown'",
+        "TermInMonths": S.decimal(S.strip("TermInMonths")) + " IS NULL",
+        "ApprovalDate": S.date("ApprovalDate") + " IS NULL",
+    }
+    parts = [
+        f"SELECT '{c}' AS column_name, count(*) AS lines, count(*) FILTER (WHERE {c} IS NULL) AS null_lines, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND {cond}) AS bad_lines, "
+        f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loan_extract) d) AS repeated_lines "
+        f"FROM ({S.SCAN_SQL}) scan"
+        for c, cond in bad.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+EXTRACT_QUALITY_PROFILE_SQL = _profile_sql()
+
+
 def approval_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.approval_year(loans(spark, data_dir))
 
