@@ -145,7 +145,21 @@ def feature_array(vocab: Vocabulary, scaling: Scaling) -> Column:
 
 def stratified_split(labelled: DataFrame, seed: int = 42, holdout_share: float = 0.2,
                      key: str = "loan_id", label: str = "target") -> DataFrame:
-    """``labelled`` plus a boolean ``holdout``, exact per class and partition-independent."""
+    """``labelled`` plus a boolean ``holdout``, exact per class and partition-independent.
+
+    No step sorts more than one hash bucket's distinct keys, and no task
+    holds all lines of one key, however many lines share it:
+
+    1. Counts per (class, 12-bit hash prefix) settle every bucket that lies
+       wholly before or after the class's cut (a bounded broadcast table).
+    2. In the one straddling bucket per class, lines collapse to distinct
+       (hash, key) groups by partial aggregation, and a running count over
+       the groups settles every key but at most one per class.
+    3. That key's lines are interchangeable; its holdout share is taken by
+       position within its checkpointed partitions (per-partition counts and
+       offsets), so even a key holding a third of all lines is split by many
+       tasks.
+    """
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
     df = labelled.withColumn("_h", h).withColumn(
         "_b", F.conv(F.substring("_h", 1, SPLIT_BUCKET_HEX), 16, 10).cast("int")
@@ -162,11 +176,58 @@ def stratified_split(labelled: DataFrame, seed: int = 42, holdout_share: float =
     inside = F.col("_before") + F.col("_n") <= F.col("_take")
     outside = F.col("_before") >= F.col("_take")
     settled = df.where(inside | outside).withColumn("holdout", inside)
-    straddling = df.where(~inside & ~outside)
-    rank = F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", key))
-    ranked = straddling.withColumn("holdout", F.col("_before") + rank <= F.col("_take"))
-    helper = ["_h", "_b", "_n", "_before", "_take"]
-    return settled.drop(*helper).unionByName(ranked.drop(*helper))
+
+    straddling = df.where(~inside & ~outside).withColumn("_rem", F.col("_take") - F.col("_before"))
+    keys = straddling.groupBy(label, "_h", key, "_rem").agg(F.count(F.lit(1)).alias("_kn"))
+    key_before = F.coalesce(
+        F.sum("_kn").over(by_class.orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    keys = keys.withColumn(
+        "_k", F.least(F.greatest(F.col("_rem") - key_before, F.lit(0)), F.col("_kn"))
+    ).select(label, "_h", key, "_k", "_kn")
+    lines = straddling.join(keys, [label, "_h", key])
+    whole = lines.where((F.col("_k") == 0) | (F.col("_k") == F.col("_kn"))).withColumn(
+        "holdout", F.col("_k") > 0
+    )
+    partial = _split_interchangeable(lines.where((F.col("_k") > 0) & (F.col("_k") < F.col("_kn"))), label)
+
+    helper = ["_h", "_b", "_n", "_before", "_take", "_rem", "_k", "_kn"]
+    return (
+        settled.drop(*helper)
+        .unionByName(whole.drop(*helper))
+        .unionByName(partial.drop(*helper))
+    )
+
+
+def _split_interchangeable(lines: DataFrame, label: str) -> DataFrame:
+    """Mark exactly ``_k`` lines of each class's partially held-out key as holdout.
+
+    The lines are checkpointed, which fixes their partitions and order; each
+    line's place is then its partition's offset plus its position inside the
+    partition, both read from the checkpointed layout without sorting.
+    """
+    from lendscope.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(lines.sparkSession)
+    fixed = lines.checkpoint(eager=True)
+    row_bits = 33  # monotonically_increasing_id = partition index << 33 | row index
+    placed = (
+        fixed.withColumn("_mono", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_mono", row_bits))
+        .withColumn("_row", F.col("_mono").bitwiseAND(F.lit((1 << row_bits) - 1)))
+        .drop("_mono")
+    )
+    per_part = placed.groupBy(label, "_pid").agg(F.count(F.lit(1)).alias("_pn"))
+    offset = F.coalesce(
+        F.sum("_pn").over(Window.partitionBy(label).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    # One row per (class, checkpoint partition): a bounded broadcast.
+    offsets = per_part.select(label, "_pid", offset.alias("_off"))
+    marked = placed.join(F.broadcast(offsets), [label, "_pid"]).withColumn(
+        "holdout", F.col("_off") + F.col("_row") + 1 <= F.col("_k")
+    )
+    return marked.drop("_pid", "_row", "_off")
 
 
 def class_weights(split: DataFrame, label: str = "target") -> DataFrame:

@@ -222,8 +222,14 @@ class TrainingResult:
         self.split.unpersist()
 
 
-def train(spark: SparkSession, loans_df: DataFrame, C: float = 1.0) -> TrainingResult:
-    """Label, encode, split, weight and fit; the split is kept until ``release``."""
+def train(spark: SparkSession, loans_df: DataFrame, C: float = 1.0, balanced: bool = True) -> TrainingResult:
+    """Label, encode, split, weight and fit; the split is kept until ``release``.
+
+    With ``balanced`` (the default) each class carries half of the total
+    weight, which makes defaults count as much as repayments but inflates the
+    PD well above observed default rates; ``balanced=False`` fits unweighted
+    and gives calibrated probabilities.
+    """
     vocab, scaling = _vocab_and_scaling(loans_df)
     split = split_resolved(loans_df).withColumn("features", M.feature_array(vocab, scaling))
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
@@ -232,7 +238,7 @@ def train(spark: SparkSession, loans_df: DataFrame, C: float = 1.0) -> TrainingR
     rows = {r["target"]: r["count"] for r in cells if not r["holdout"]}
     n_train = sum(rows.values())
     n_holdout = sum(r["count"] for r in cells if r["holdout"])
-    weights = {c: n_train / (2.0 * n) for c, n in rows.items()}
+    weights = {c: (n_train / (2.0 * n) if balanced else 1.0) for c, n in rows.items()}
     fitted = M.fit_logistic(split.where(~F.col("holdout")), weights, vocab, scaling, C=C,
                             sum_weights=sum(weights[c] * rows[c] for c in rows))
     holdout_scored = score_loans(split.where(F.col("holdout")).drop("features"), fitted.params())

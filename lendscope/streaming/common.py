@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from lendscope.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
+# Streaming checkpoints are tied to the query plan that wrote them. The
+# registered jobs keep theirs under this generation; bump it whenever a
+# streaming plan changes in a way its old checkpoint cannot resume.
+CHECKPOINT_GENERATION = "g1"
 
 
 def stream_source_path(path: str) -> str:

@@ -15,7 +15,7 @@ from lendscope.operators import ingest as I
 from lendscope.session import output_path
 from lendscope.sources.extract import EXTRACT_TABLE, scan_extract_frame
 from lendscope.sources.tables import table_path
-from lendscope.streaming.common import read_appended, read_stream, run_available, write_batch
+from lendscope.streaming.common import CHECKPOINT_GENERATION, read_appended, read_stream, run_available, write_batch
 
 
 def ingest_stream(spark: SparkSession, source: str, out_dir: str,
@@ -35,5 +35,5 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str,
 
 
 def extract_ingest_stream(spark, data_dir):
-    out = output_path(spark, data_dir, "streams", "extract_ingest")
+    out = output_path(spark, data_dir, "streams", CHECKPOINT_GENERATION, "extract_ingest")
     return ingest_stream(spark, table_path(data_dir, EXTRACT_TABLE), out)

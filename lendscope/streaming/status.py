@@ -20,7 +20,7 @@ from lendscope.operators.ingest import LOAN_COLUMNS
 from lendscope.plans.ingest import loans
 from lendscope.session import output_path
 from lendscope.sources.tables import replace_table, table_path
-from lendscope.streaming.common import latest_per_key, read_stream, run_available, write_batch
+from lendscope.streaming.common import CHECKPOINT_GENERATION, latest_per_key, read_stream, run_available, write_batch
 
 MESSAGES = "status_updates"
 
@@ -52,5 +52,5 @@ def status_stream(spark: SparkSession, loans_df: DataFrame, source: str, out_dir
 
 
 def status_refresh_stream(spark, data_dir):
-    out = output_path(spark, data_dir, "streams", "status_refresh")
+    out = output_path(spark, data_dir, "streams", CHECKPOINT_GENERATION, "status_refresh")
     return status_stream(spark, loans(spark, data_dir), table_path(data_dir, MESSAGES), out)

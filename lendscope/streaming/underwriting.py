@@ -20,6 +20,7 @@ from lendscope.plans.scoring import published_model
 from lendscope.session import output_path
 from lendscope.sources.tables import small_lookup, table_path
 from lendscope.streaming.common import (
+    CHECKPOINT_GENERATION,
     latest_per_key,
     read_appended,
     read_stream,
@@ -66,7 +67,7 @@ def underwriting_stream_run(spark: SparkSession, data_dir: str, source: str, out
 
 
 def underwriting_stream(spark, data_dir):
-    out = output_path(spark, data_dir, "streams", "underwriting")
+    out = output_path(spark, data_dir, "streams", CHECKPOINT_GENERATION, "underwriting")
     return underwriting_stream_run(spark, data_dir, table_path(data_dir, APPLICATIONS), out)
 
 
@@ -101,7 +102,7 @@ def decision_windows_run(spark: SparkSession, data_dir: str, source: str, out_di
 
 
 def application_decision_windows(spark, data_dir):
-    out = output_path(spark, data_dir, "streams", "decision_windows")
+    out = output_path(spark, data_dir, "streams", CHECKPOINT_GENERATION, "decision_windows")
     return decision_windows_run(spark, data_dir, table_path(data_dir, APPLICATIONS), out)
 
 

@@ -107,3 +107,48 @@ def test_score_portfolio_equals_document_scoring(spark, sf0001):
     pd_vals = scored.agg(F.min("predicted_pd"), F.max("predicted_pd"), F.count("*")).first()
     assert 0.0 <= pd_vals[0] <= pd_vals[1] <= 1.0
     assert pd_vals[2] == loans(spark, sf0001).count()
+
+
+def test_unweighted_fit_is_calibrated_on_average(spark, sf001):
+    loans_df = loans(spark, sf001)
+    result = MD.train(spark, loans_df, balanced=False)
+    try:
+        train = result.split.where(~F.col("holdout"))
+        scored = score_loans(train.drop("features"), result.model.params())
+        mean_pd, rate = scored.agg(F.avg("predicted_pd"), F.avg("target")).first()
+    finally:
+        result.release()
+    # An unpenalised intercept makes the mean fitted PD match the default share closely.
+    assert abs(mean_pd - rate) < 0.01
+
+
+def _brute_force_split(rows, share=0.2, seed=42):
+    import hashlib
+    out = []
+    for target in (0, 1):
+        cls = [r for r in rows if r[1] == target]
+        cls.sort(key=lambda r: (hashlib.md5(f"{seed}:{r[0]}".encode()).hexdigest(), r[0]))
+        k = int(len(cls) * share + 0.5)
+        out += [(r[0], r[1], i < k) for i, r in enumerate(cls)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("hot_lines", [0, 7, 3000])
+def test_split_with_a_hot_key_matches_brute_force(spark, hot_lines):
+    import hashlib
+
+    from lendscope.operators.model import stratified_split
+
+    # Made-up labelled lines: distinct loans plus one loan repeated many times,
+    # chosen to sit exactly at the holdout cut of its class.
+    rows = [(i, int(i % 9 == 0)) for i in range(1, 4001)]
+    repaid = sorted((r[0] for r in rows if r[1] == 0),
+                    key=lambda k: (hashlib.md5(f"42:{k}".encode()).hexdigest(), k))
+    hot = repaid[int(len(repaid) * 0.2 + 0.5)]
+    rows += [(hot, 0)] * hot_lines
+    df = spark.createDataFrame(rows, "loan_id bigint, target int").repartition(6)
+    got = sorted(tuple(r) for r in stratified_split(df).select("loan_id", "target", "holdout").collect())
+    assert got == _brute_force_split(rows)
+    if hot_lines:
+        flags = [h for k, _, h in got if k == hot]
+        assert 0 < sum(flags) < len(flags)
