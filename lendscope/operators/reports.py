@@ -197,3 +197,45 @@ def approx_amount_quantiles(loans: DataFrame, accuracy: int = 10_000) -> DataFra
         "naics_sector", "loans",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def vintage_default_trend(loans: DataFrame) -> DataFrame:
+    """Per approval year and sector: loans, exposure, defaults, resolved, default rate.
+
+    Shows whether a sector's observed default rate comes from old or recent
+    vintages; years without loans in a sector do not appear.
+    """
+    status = F.col("status")
+    g = loans.groupBy(F.year("approval_date").alias("year"), "naics_sector").agg(
+        F.count(F.lit(1)).alias("total_loans"),
+        F.sum("loan_amount").alias("total_portfolio"),
+        F.count_if(C.is_default(status)).alias("defaulted_loans"),
+        F.count_if(C.is_resolved(status)).alias("resolved_loans"),
+    )
+    return g.withColumn(
+        "default_rate", pct_rate_or_zero(F.col("defaulted_loans"), F.col("resolved_loans"))
+    ).orderBy("year", "naics_sector")
+
+
+def scorecard_drift(published: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Per segment: expected loss and action under two models, and what changed.
+
+    Both inputs are scorecards over the same loans, so they have the same
+    segments; the join is on the segment key and one row per segment results.
+    """
+    a = published.select(
+        "naics_sector", "state", "total_loans",
+        F.col("total_expected_loss").alias("published_expected_loss"),
+        F.col("recommended_action").alias("published_action"),
+    )
+    b = fitted.select(
+        "naics_sector", "state",
+        F.col("total_expected_loss").alias("fitted_expected_loss"),
+        F.col("recommended_action").alias("fitted_action"),
+    )
+    return a.join(b, ["naics_sector", "state"], "full_outer").select(
+        "naics_sector", "state", "total_loans", "published_expected_loss", "fitted_expected_loss",
+        (F.col("fitted_expected_loss") - F.col("published_expected_loss")).alias("expected_loss_change"),
+        "published_action", "fitted_action",
+        (~F.col("published_action").eqNullSafe(F.col("fitted_action"))).alias("action_changed"),
+    )

@@ -210,3 +210,20 @@ def dashboard_report_refresh(spark, data_dir):
     card = replace_table(SC.segment_scorecard(scored), f"{out}/segment_scorecard")
     return refresh_dashboard(spark, scored, card, _names(spark, data_dir), f"{out}/datasets")
 
+
+
+def vintage_default_trend(spark, data_dir):
+    """Default performance per approval year and sector."""
+    return RP.vintage_default_trend(loans(spark, data_dir))
+
+
+VINTAGE_DEFAULT_TREND_SQL = S.with_loans(
+    """SELECT CAST(year(approval_date) AS INTEGER) AS year, naics_sector, count(*) AS total_loans,
+  sum(loan_amount) AS total_portfolio,
+  count(*) FILTER (WHERE status = 'default') AS defaulted_loans,
+  count(*) FILTER (WHERE status IN ('default', 'paid-in-full')) AS resolved_loans,
+  CASE WHEN count(*) FILTER (WHERE status IN ('default', 'paid-in-full')) > 0 THEN
+    CAST(count(*) FILTER (WHERE status = 'default') AS DOUBLE) * 100.0
+    / count(*) FILTER (WHERE status IN ('default', 'paid-in-full')) ELSE 0.0 END AS default_rate
+FROM loans GROUP BY 1, 2 ORDER BY 1, 2"""
+)

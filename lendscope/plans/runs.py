@@ -64,3 +64,22 @@ def bi_csv_exports(spark, data_dir):
     for p in parts[1:]:
         files = files.unionByName(p)
     return files.groupBy("export_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def model_scorecard_drift(spark, data_dir):
+    """How the scorecard moves when the published model is replaced by a freshly fitted one.
+
+    Fits the default model on the loans, scores every loan with both models
+    and compares expected loss and policy action per segment.
+    """
+    from lendscope.functions.scoring import score_loans
+    from lendscope.operators.reports import scorecard_drift
+    from lendscope.plans.modeling import train
+    from lendscope.plans.scoring import published_model
+
+    loans_df = loans(spark, data_dir)
+    result = train(spark, loans_df)
+    result.release()
+    fitted = SC.segment_scorecard(score_loans(loans_df, result.model.params()))
+    published = SC.segment_scorecard(score_loans(loans_df, published_model(spark, data_dir)))
+    return scorecard_drift(published, fitted)

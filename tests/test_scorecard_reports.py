@@ -34,3 +34,31 @@ QUERIES = [
 def test_matches_sql(spark, request, which, name, fn, sql, ordered):
     data_dir = request.getfixturevalue(which)
     assert_same(fn(spark, data_dir), duck(data_dir), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_vintage_trend_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(RP.vintage_default_trend(spark, data_dir), duck(data_dir), RP.VINTAGE_DEFAULT_TREND_SQL)
+
+
+def test_vintage_trend_adds_up_to_yearly_trend(spark, sf001):
+    from pyspark.sql import functions as F
+
+    by_year = RP.vintage_default_trend(spark, sf001).groupBy("year").agg(
+        F.sum("total_loans").alias("n"), F.sum("defaulted_loans").alias("d")
+    )
+    want = {r["year"]: (r["total_loans"], r["defaulted_loans"]) for r in RP.yearly_trend(spark, sf001).collect()}
+    assert {r["year"]: (r["n"], r["d"]) for r in by_year.collect()} == want
+
+
+def test_scorecard_drift(spark, sf0001):
+    from lendscope.plans import runs
+
+    drift = runs.model_scorecard_drift(spark, sf0001)
+    card = SC.segment_scorecard(spark, sf0001)
+    assert drift.count() == card.count()
+    pub = {(r["naics_sector"], r["state"]): (r["total_expected_loss"], r["recommended_action"]) for r in card.collect()}
+    for r in drift.collect():
+        assert pub[(r["naics_sector"], r["state"])] == (r["published_expected_loss"], r["published_action"])
+        assert r["action_changed"] == (r["published_action"] != r["fitted_action"])
