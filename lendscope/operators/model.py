@@ -29,6 +29,7 @@ from lendscope.functions.scoring import (
     STATE_PREFIX,
     ModelParams,
 )
+from lendscope.operators.selection import choose_by_position
 from lendscope.sources.tables import bounded_rows
 
 MAX_VOCABULARY = 100_000
@@ -189,7 +190,9 @@ def stratified_split(labelled: DataFrame, seed: int = 42, holdout_share: float =
     whole = lines.where((F.col("_k") == 0) | (F.col("_k") == F.col("_kn"))).withColumn(
         "holdout", F.col("_k") > 0
     )
-    partial = _split_interchangeable(lines.where((F.col("_k") > 0) & (F.col("_k") < F.col("_kn"))), label)
+    partial = choose_by_position(
+        lines.where((F.col("_k") > 0) & (F.col("_k") < F.col("_kn"))), F.col("_k"), [label], "holdout"
+    )
 
     helper = ["_h", "_b", "_n", "_before", "_take", "_rem", "_k", "_kn"]
     return (
@@ -199,37 +202,6 @@ def stratified_split(labelled: DataFrame, seed: int = 42, holdout_share: float =
     )
 
 
-def _split_interchangeable(lines: DataFrame, label: str) -> DataFrame:
-    """Mark exactly ``_k`` lines of each class's partially held-out key as holdout.
-
-    The lines are checkpointed, which fixes their partitions and order; each
-    line's place is then its partition's offset plus its position inside the
-    partition, both read from the checkpointed layout without sorting.
-    """
-    from lendscope.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(lines.sparkSession)
-    fixed = lines.checkpoint(eager=True)
-    row_bits = 33  # monotonically_increasing_id = partition index << 33 | row index
-    placed = (
-        fixed.withColumn("_mono", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mono", row_bits))
-        .withColumn("_row", F.col("_mono").bitwiseAND(F.lit((1 << row_bits) - 1)))
-        .drop("_mono")
-    )
-    per_part = placed.groupBy(label, "_pid").agg(F.count(F.lit(1)).alias("_pn"))
-    offset = F.coalesce(
-        F.sum("_pn").over(Window.partitionBy(label).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
-    )
-    # One row per (class, checkpoint partition): a bounded broadcast.
-    offsets = per_part.select(label, "_pid", offset.alias("_off"))
-    marked = placed.join(F.broadcast(offsets), [label, "_pid"]).withColumn(
-        "holdout", F.col("_off") + F.col("_row") + 1 <= F.col("_k")
-    )
-    return marked.drop("_pid", "_row", "_off")
-
-
 def class_weights(split: DataFrame, label: str = "target") -> DataFrame:
     """(target, rows, weight) over training lines: weight = n_train / (2 x rows)."""
     counts = split.where(~F.col("holdout")).groupBy(label).agg(F.count(F.lit(1)).alias("rows"))

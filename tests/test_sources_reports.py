@@ -85,3 +85,12 @@ def test_matrix_is_full_grid(spark, odd):
     sectors = m.select("naics_sector").distinct().count()
     assert m.count() == states * sectors
     assert m.where(F.col("value").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("n", [100, 2000, 2700, 3500])
+def test_head_sample_with_a_hot_key(spark, n):
+    # Made-up extract lines: distinct numbers plus one number repeated 1500 times.
+    rows = [(i,) for i in range(1, 2001)] + [(1200,)] * 1500 + [(i,) for i in range(2001, 3001)]
+    df = spark.createDataFrame(rows, "loan_id bigint").repartition(5)
+    got = sorted(r[0] for r in head_sample(df, n).collect())
+    assert got == sorted(r[0] for r in rows)[:n]
