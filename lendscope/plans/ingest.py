@@ -51,30 +51,37 @@ def _one_field(spark: SparkSession, data_dir: str, raw: str, name: str, expr) ->
 
 
 def clean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanned line with its approved amount in dollars (0.0 when missing or unreadable)."""
     return _one_field(spark, data_dir, "GrossApproval", "loan_amount", C.clean_amount)
 
 
 def clean_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanned line with its two-character industry sector, or Unknown."""
     return _one_field(spark, data_dir, "NaicsCode", "naics_sector", C.clean_sector)
 
 
 def clean_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanned line with its upper-case two-letter state, or Unknown."""
     return _one_field(spark, data_dir, "BorrState", "state", C.clean_state)
 
 
 def clean_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanned line with its approval date parsed from any accepted form, or null."""
     return _one_field(spark, data_dir, "ApprovalDate", "approval_date", C.clean_date)
 
 
 def clean_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanned line with its status mapped to default, paid-in-full or current."""
     return _one_field(spark, data_dir, "LoanStatus", "status", C.clean_status)
 
 
 def clean_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanned line with its term in whole months (60 when missing or unreadable)."""
     return _one_field(spark, data_dir, "TermInMonths", "term_months", C.clean_term)
 
 
 def fill_text_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanned line with borrower name and program, missing ones filled with the defaults."""
     scan = scan_extract(spark, data_dir)
     return scan.select(
         "loan_id",
@@ -173,6 +180,7 @@ EXTRACT_QUALITY_PROFILE_SQL = _profile_sql()
 
 
 def approval_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan with the calendar year of its approval, for trend reports."""
     return I.approval_year(loans(spark, data_dir))
 
 
@@ -182,6 +190,7 @@ APPROVAL_YEAR_SQL = S.with_loans(
 
 
 def resolved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed loans labelled 1 (defaulted) or 0 (repaid): the model's training target."""
     return I.resolved_labels(loans(spark, data_dir))
 
 

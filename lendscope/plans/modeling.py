@@ -31,12 +31,14 @@ def labelled(loans_df: DataFrame) -> DataFrame:
 
 
 def split_resolved(loans_df: DataFrame) -> DataFrame:
+    """Resolved loans with their target and the repeatable 80/20 holdout flag."""
     return M.stratified_split(labelled(loans_df), seed=SEED, holdout_share=HOLDOUT_SHARE)
 
 
 # ------------------------------------------------------------ simple queries
 
 def one_hot_encode(spark, data_dir):
+    """The model's category vocabulary: one indicator per sector and state seen in any loan."""
     return M.one_hot_vocabulary(loans(spark, data_dir))
 
 
@@ -50,6 +52,7 @@ FROM (SELECT 0 AS kind, naics_sector AS code, 'naics_sector_' || naics_sector AS
 
 
 def standard_scale(spark, data_dir):
+    """Center (mean) and spread (population deviation) of loan amount and term over all loans."""
     return M.scaling_statistics(loans(spark, data_dir))
 
 
@@ -67,12 +70,14 @@ def _vocab_and_scaling(loans_df: DataFrame) -> tuple[M.Vocabulary, M.Scaling]:
 
 
 def assemble_features(spark, data_dir):
+    """Each closed loan's feature vector: scaled amount and term, then one indicator per level."""
     loans_df = loans(spark, data_dir)
     vocab, scaling = _vocab_and_scaling(loans_df)
     return labelled(loans_df).select("loan_id", "target", M.feature_array(vocab, scaling).alias("features"))
 
 
 def stratified_split(spark, data_dir):
+    """Closed loans split 80/20 into training and holdout per class, repeatably."""
     return split_resolved(loans(spark, data_dir)).select("loan_id", "target", "holdout")
 
 
@@ -91,6 +96,7 @@ STRATIFIED_SPLIT_SQL = S.with_loans(f", {SPLIT_SQL_BODY}\nSELECT loan_id, target
 
 
 def balanced_class_weights(spark, data_dir):
+    """Per class, training lines and the weight that makes both classes count equally."""
     return M.class_weights(split_resolved(loans(spark, data_dir)))
 
 
@@ -108,10 +114,12 @@ def _published_holdout(spark, data_dir) -> DataFrame:
 
 
 def classification_metrics(spark, data_dir):
+    """Holdout confusion counts, accuracy, precision, recall and F1 of the published model."""
     return M.classification_metrics(_published_holdout(spark, data_dir))
 
 
 def roc_auc(spark, data_dir):
+    """Exact holdout ROC AUC of the published model (ties count half)."""
     return M.roc_auc(_published_holdout(spark, data_dir))
 
 
@@ -151,6 +159,7 @@ def _model_table(spark, data_dir) -> DataFrame:
 
 
 def feature_importance(spark, data_dir):
+    """The published model's coefficients, strongest first, for interpretation."""
     return M.feature_importance(_model_table(spark, data_dir))
 
 
@@ -159,6 +168,7 @@ FROM risk_model WHERE feature <> 'intercept' ORDER BY abs_coefficient DESC, feat
 
 
 def coefficient_families(spark, data_dir):
+    """The published model's coefficients grouped into intercept, numeric, industry and state effects."""
     return M.coefficient_families(_model_table(spark, data_dir))
 
 
@@ -246,10 +256,12 @@ def train(spark: SparkSession, loans_df: DataFrame, C: float = 1.0, balanced: bo
 
 
 def coefficient_frame(spark: SparkSession, fitted: M.FittedModel) -> DataFrame:
+    """A fitted model's coefficients as (feature, coefficient) rows, intercept last."""
     return spark.createDataFrame(fitted.rows(), "feature string, coefficient double")
 
 
 def fit_default_model(spark, data_dir):
+    """Fit the weighted L2 logistic default model on the training split; one row per coefficient."""
     result = train(spark, loans(spark, data_dir))
     try:
         return coefficient_frame(spark, result.model)

@@ -26,6 +26,7 @@ def _scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_kpis(spark, data_dir):
+    """Headline figures: exposure, loan count, mean loan, default rate, expected loss and its ratio."""
     return RP.portfolio_kpis(scored_loans(spark, data_dir))
 
 
@@ -43,6 +44,7 @@ FROM scored"""
 
 
 def industry_exposure(spark, data_dir):
+    """Exposure and expected loss per sector with its display name, for the exposure chart."""
     return RP.industry_exposure(scored_loans(spark, data_dir), _names(spark, data_dir))
 
 
@@ -55,6 +57,7 @@ LEFT JOIN sector_names n ON n.naics_sector = g.naics_sector"""
 
 
 def yearly_trend(spark, data_dir):
+    """Lending volume and default performance per calendar year of approval."""
     return RP.yearly_trend(loans(spark, data_dir))
 
 
@@ -71,6 +74,7 @@ FROM loans GROUP BY 1 ORDER BY 1"""
 
 
 def sector_name_lookup(spark, data_dir):
+    """Display names of the sectors found in the portfolio (null when unnamed)."""
     return RP.sector_name_lookup(loans(spark, data_dir), _names(spark, data_dir))
 
 
@@ -81,14 +85,17 @@ FROM (SELECT DISTINCT naics_sector FROM loans) s LEFT JOIN sector_names n USING
 
 
 def top_grow_sectors(spark, data_dir):
+    """The three sectors with the most loans in Grow segments."""
     return RP.top_grow_sectors(scored_scorecard(spark, data_dir), _names(spark, data_dir))
 
 
 def top_tighten_sectors(spark, data_dir):
+    """The three sectors with the largest expected loss in Tighten segments."""
     return RP.top_tighten_sectors(scored_scorecard(spark, data_dir), _names(spark, data_dir))
 
 
 def scored_scorecard(spark, data_dir):
+    """The segment scorecard under the published model (lazy)."""
     return SC.segment_scorecard(scored_loans(spark, data_dir))
 
 
@@ -108,6 +115,7 @@ TOP_TIGHTEN_SECTORS_SQL = _top_sql("Tighten", "total_expected_loss", "tighten_ex
 
 
 def top_el_states(spark, data_dir):
+    """The three states carrying the most expected loss."""
     return RP.top_el_states(scored_loans(spark, data_dir))
 
 
@@ -119,10 +127,12 @@ QUALIFY rank <= 3 ORDER BY rank"""
 
 
 def default_rate_matrix(spark, data_dir):
+    """State x sector cells of observed default rate behind the risk heatmap."""
     return RP.default_rate_matrix(_scorecard(spark, data_dir), _names(spark, data_dir))
 
 
 def expected_loss_matrix(spark, data_dir):
+    """State x sector cells of total expected loss behind the loss heatmap."""
     return RP.expected_loss_matrix(_scorecard(spark, data_dir), _names(spark, data_dir))
 
 
@@ -160,6 +170,7 @@ WHERE c.state = 'CA' AND recommended_action = 'Tighten'"""
 
 
 def dimension_values(spark, data_dir):
+    """Sorted choice lists for filters and the application form."""
     return RP.dimension_values(scored_scorecard(spark, data_dir), loans(spark, data_dir))
 
 
@@ -174,6 +185,7 @@ FROM (SELECT DISTINCT 'state' AS dimension, state AS value FROM scorecard
 
 
 def approx_loan_amount_quantiles(spark, data_dir):
+    """Approximate median, 90th and 99th percentile loan size per sector."""
     return RP.approx_amount_quantiles(loans(spark, data_dir))
 
 

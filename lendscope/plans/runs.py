@@ -41,6 +41,7 @@ def risk_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def risk_run_end_to_end(spark, data_dir):
+    """The whole batch run; returns the scorecard built from the freshly fitted model."""
     return risk_run(spark, data_dir, output_path(spark, data_dir, "run"))
 
 

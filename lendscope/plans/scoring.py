@@ -32,6 +32,7 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's published-model PD and expected loss at 100% loss given default."""
     return scored_loans(spark, data_dir).select("loan_id", "loan_amount", "predicted_pd", "expected_loss")
 
 
@@ -39,6 +40,7 @@ LOAN_EXPECTED_LOSS_SQL = S.with_scored("SELECT loan_id, loan_amount, predicted_p
 
 
 def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded counts, exposure, expected loss and rates per sector x state segment."""
     return SC.segment_stats(scored_loans(spark, data_dir))
 
 
@@ -46,6 +48,7 @@ SEGMENT_STATS_SQL = S.with_scored(f", segments AS ({S.SEGMENT_STATS_SQL_BODY})\n
 
 
 def el_concentration_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of segments and the expected-loss level marking a loss concentration."""
     return SC.el_concentration_threshold(SC.segment_stats(scored_loans(spark, data_dir)))
 
 
@@ -57,6 +60,7 @@ EL_CONCENTRATION_THRESHOLD_SQL = S.with_scored(
 
 
 def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow / Maintain / Tighten policy per segment with its rounded measures."""
     return scorecard(spark, data_dir)
 
 
@@ -64,6 +68,7 @@ SEGMENT_SCORECARD_SQL = S.with_scorecard("SELECT * FROM scorecard")
 
 
 def expected_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure and expected loss per sector, rounded, for BI export."""
     return SC.expected_loss_summary(scored_loans(spark, data_dir))
 
 

@@ -36,6 +36,7 @@ def underwritten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_applications(spark, data_dir):
+    """Each distinct application with the form rules it breaks and whether it is valid."""
     states, sectors = U.known_values(loans(spark, data_dir))
     return U.with_violations(applications(spark, data_dir), states, sectors).select(
         "application_id", "violations", "valid"
@@ -43,12 +44,14 @@ def validate_applications(spark, data_dir):
 
 
 def score_applications(spark, data_dir):
+    """Each distinct application's published-model PD and expected loss."""
     return U.with_scores(applications(spark, data_dir), published_model(spark, data_dir)).select(
         "application_id", "predicted_pd", "expected_loss"
     )
 
 
 def segment_lookup(spark, data_dir):
+    """Each distinct application's segment default rate and policy action."""
     scored = U.with_scores(applications(spark, data_dir), published_model(spark, data_dir))
     return U.with_segment(scored, scored_scorecard(spark, data_dir)).select(
         "application_id", "matched", "segment_default_rate_pct", "segment_action"
@@ -56,12 +59,14 @@ def segment_lookup(spark, data_dir):
 
 
 def underwriting_decision(spark, data_dir):
+    """Grow, Maintain or Tighten per distinct application."""
     scored = U.with_scores(applications(spark, data_dir), published_model(spark, data_dir))
     seg = U.with_segment(scored, scored_scorecard(spark, data_dir))
     return U.with_decision(seg).select("application_id", "decision")
 
 
 def reason_codes(spark, data_dir):
+    """The ordered risk drivers of each distinct application, one row per reason."""
     return U.reason_codes_long(applications(spark, data_dir), published_model(spark, data_dir))
 
 
@@ -85,6 +90,7 @@ def batch_underwriting(spark, data_dir):
 
 
 def decision_mix(spark, data_dir):
+    """Applications, dollars and expected loss per decision, and how many lacked a segment."""
     return U.decision_mix(underwritten(spark, data_dir))
 
 

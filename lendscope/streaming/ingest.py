@@ -35,5 +35,6 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str,
 
 
 def extract_ingest_stream(spark, data_dir):
+    """Cleanse the extract as a stream into the loans table; returns the table."""
     out = output_path(spark, data_dir, "streams", CHECKPOINT_GENERATION, "extract_ingest")
     return ingest_stream(spark, table_path(data_dir, EXTRACT_TABLE), out)

@@ -27,6 +27,7 @@ MESSAGES = "status_updates"
 
 def status_stream(spark: SparkSession, loans_df: DataFrame, source: str, out_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the status refresh stream over ``source`` and return the refreshed loans table."""
     log, unknown = f"{out_dir}/status_log", f"{out_dir}/unknown_loan_messages"
     known = loans_df.select("loan_id").distinct()
 
@@ -52,5 +53,6 @@ def status_stream(spark: SparkSession, loans_df: DataFrame, source: str, out_dir
 
 
 def status_refresh_stream(spark, data_dir):
+    """Apply status messages to the loans as a stream; returns the refreshed loans."""
     out = output_path(spark, data_dir, "streams", CHECKPOINT_GENERATION, "status_refresh")
     return status_stream(spark, loans(spark, data_dir), table_path(data_dir, MESSAGES), out)

@@ -52,6 +52,7 @@ def _deduplicated(stream: DataFrame, event_time: str) -> DataFrame:
 
 def underwriting_stream_run(spark: SparkSession, data_dir: str, source: str, out_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Underwrite the feed at ``source`` once per application; returns the decisions table."""
     states, sectors, card, params = _lookups(spark, data_dir)
     decisions_table, rejects = f"{out_dir}/decisions", f"{out_dir}/rejected_applications"
     feed = _deduplicated(read_stream(spark, source, max_files_per_trigger), "received_at")
@@ -67,6 +68,7 @@ def underwriting_stream_run(spark: SparkSession, data_dir: str, source: str, out
 
 
 def underwriting_stream(spark, data_dir):
+    """Underwrite the application feed as a stream; returns the decisions table."""
     out = output_path(spark, data_dir, "streams", CHECKPOINT_GENERATION, "underwriting")
     return underwriting_stream_run(spark, data_dir, table_path(data_dir, APPLICATIONS), out)
 
@@ -102,6 +104,7 @@ def decision_windows_run(spark: SparkSession, data_dir: str, source: str, out_di
 
 
 def application_decision_windows(spark, data_dir):
+    """Hourly decision counts by submission time, computed as a stream."""
     out = output_path(spark, data_dir, "streams", CHECKPOINT_GENERATION, "decision_windows")
     return decision_windows_run(spark, data_dir, table_path(data_dir, APPLICATIONS), out)
 
