@@ -165,20 +165,29 @@ def stratified_split(labelled: DataFrame, seed: int = 42, holdout_share: float =
     df = labelled.withColumn("_h", h).withColumn(
         "_b", F.conv(F.substring("_h", 1, SPLIT_BUCKET_HEX), 16, 10).cast("int")
     )
+    from lendscope.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(labelled.sparkSession)
     counts = df.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     by_class = Window.partitionBy(label)
     before = F.coalesce(
         F.sum("_n").over(by_class.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
     take = F.floor(F.sum("_n").over(by_class) * holdout_share + 0.5)
-    plan = counts.select(label, "_b", "_n", before.alias("_before"), take.alias("_take"))
-    # At most 2 classes x 4096 buckets: a bounded broadcast.
+    # At most 2 classes x 4096 buckets: stored once, then a bounded broadcast.
+    plan = counts.select(label, "_b", "_n", before.alias("_before"), take.alias("_take")).checkpoint(eager=True)
     df = df.join(F.broadcast(plan), [label, "_b"])
     inside = F.col("_before") + F.col("_n") <= F.col("_take")
     outside = F.col("_before") >= F.col("_take")
     settled = df.where(inside | outside).withColumn("holdout", inside)
 
-    straddling = df.where(~inside & ~outside).withColumn("_rem", F.col("_take") - F.col("_before"))
+    # The straddling bucket (one per class, about 1/4096 of the lines) is
+    # stored once, so the key-level steps below never re-read the input.
+    straddling = (
+        df.where(~inside & ~outside)
+        .withColumn("_rem", F.col("_take") - F.col("_before"))
+        .checkpoint(eager=True)
+    )
     keys = straddling.groupBy(label, "_h", key, "_rem").agg(F.count(F.lit(1)).alias("_kn"))
     key_before = F.coalesce(
         F.sum("_kn").over(by_class.orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
