@@ -166,21 +166,21 @@ def scorecard_filter(scorecard: DataFrame, sector_names: DataFrame, state: str =
 
 
 def dimension_values(scorecard: DataFrame, loans: DataFrame) -> DataFrame:
-    """Sorted choice lists: scorecard states, sectors, actions; loan sectors but 'Unknown'."""
-    parts = [
-        scorecard.select(F.lit("state").alias("dimension"), F.col("state").alias("value")),
-        scorecard.select(F.lit("naics_sector").alias("dimension"), F.col("naics_sector").alias("value")),
-        scorecard.select(
-            F.lit("recommended_action").alias("dimension"), F.col("recommended_action").alias("value")
-        ),
-        loans.where(F.col("naics_sector") != C.UNKNOWN).select(
-            F.lit("form_sector").alias("dimension"), F.col("naics_sector").alias("value")
-        ),
-    ]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    values = values.distinct()
+    """Sorted choice lists: scorecard states, sectors, actions; loan sectors but 'Unknown'.
+
+    The scorecard is read once: each segment row yields its three
+    (dimension, value) pairs.
+    """
+    pairs = F.explode(F.array(
+        F.struct(F.lit("state").alias("dimension"), F.col("state").alias("value")),
+        F.struct(F.lit("naics_sector").alias("dimension"), F.col("naics_sector").alias("value")),
+        F.struct(F.lit("recommended_action").alias("dimension"), F.col("recommended_action").alias("value")),
+    ))
+    from_card = scorecard.select(pairs.alias("p")).select("p.dimension", "p.value")
+    form = loans.where(F.col("naics_sector") != C.UNKNOWN).select(
+        F.lit("form_sector").alias("dimension"), F.col("naics_sector").alias("value")
+    )
+    values = from_card.unionByName(form).distinct()
     position = F.row_number().over(Window.partitionBy("dimension").orderBy("value"))
     return values.select("dimension", "value", position.cast("int").alias("position"))
 
