@@ -43,18 +43,25 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
 
 
+def _written(path: str) -> bool:
+    return "://" in path or os.path.isdir(path)
+
+
 def read_appended(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All batches of an appended table, without the batch column."""
-    try:
-        return spark.read.parquet(table).drop(BATCH_COLUMN)
-    except Exception:
-        if schema is None:
-            raise
+    """All batches of an appended table, without the batch column.
+
+    A stream whose source held no rows has written no batch; with ``schema``
+    the result is then empty instead of an error.
+    """
+    if schema is not None and not _written(table):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(table).drop(BATCH_COLUMN)
 
 
-def latest_per_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """From an update-mode log, each key's row of the highest batch."""
+def latest_per_key(spark: SparkSession, table: str, keys: list[str], schema: str | None = None) -> DataFrame:
+    """From an update-mode log, each key's row of the highest batch (empty when none was written)."""
+    if schema is not None and not _written(table):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(table)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     best = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")

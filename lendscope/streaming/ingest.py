@@ -18,6 +18,12 @@ from lendscope.sources.tables import table_path
 from lendscope.streaming.common import CHECKPOINT_GENERATION, read_appended, read_stream, run_available, write_batch
 
 
+LOANS_SCHEMA = (
+    "loan_id bigint, borr_name string, program string, loan_amount double, naics_sector string, "
+    "state string, term_months int, approval_date date, status string"
+)
+
+
 def ingest_stream(spark: SparkSession, source: str, out_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the incremental ingest over ``source`` and return the loans table."""
@@ -31,7 +37,7 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str,
 
     stream = read_stream(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    return read_appended(spark, loans_table).select(*I.LOAN_COLUMNS)
+    return read_appended(spark, loans_table, LOANS_SCHEMA).select(*I.LOAN_COLUMNS)
 
 
 def extract_ingest_stream(spark, data_dir):

@@ -47,7 +47,9 @@ def status_stream(spark: SparkSession, loans_df: DataFrame, source: str, out_dir
         read_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(unknown_sink),
         f"{out_dir}/checkpoint_unknown",
     )
-    latest = latest_per_key(spark, log, ["loan_id"])
+    latest = latest_per_key(
+        spark, log, ["loan_id"], "loan_id bigint, as_of timestamp_ntz, severity int, status string"
+    )
     refreshed = SR.apply_latest(loans_df, latest).select(*LOAN_COLUMNS)
     return replace_table(refreshed, f"{out_dir}/loans_refreshed")
 

@@ -64,7 +64,12 @@ def underwriting_stream_run(spark: SparkSession, data_dir: str, source: str, out
         write_batch(table.where(~F.col("valid")).select("application_id", "violations"), rejects, batch_id)
 
     run_available(feed.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    return read_appended(spark, decisions_table).select(*U.DECISION_COLUMNS)
+    schema = (
+        "application_id bigint, valid boolean, violations array<string>, predicted_pd double, "
+        f"expected_loss double, segment_default_rate_pct double, segment_action string, "
+        f"decision string, reasons {U.REASON_TYPE}"
+    )
+    return read_appended(spark, decisions_table, schema).select(*U.DECISION_COLUMNS)
 
 
 def underwriting_stream(spark, data_dir):
@@ -98,7 +103,9 @@ def decision_windows_run(spark: SparkSession, data_dir: str, source: str, out_di
         write_batch(batch, log, batch_id)
 
     run_available(windows.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
-    return latest_per_key(spark, log, ["window_start", "decision"]).select(
+    schema = ("window_start timestamp, decision string, applications bigint, "
+              "requested_amount double, expected_loss double")
+    return latest_per_key(spark, log, ["window_start", "decision"], schema).select(
         "window_start", "decision", "applications", "requested_amount", "expected_loss"
     )
 

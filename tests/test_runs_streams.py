@@ -106,3 +106,10 @@ def test_end_to_end_run(spark, sf0001):
     first = card.count()
     again = RN.risk_run_end_to_end(spark, sf0001)
     assert again.count() == first
+
+
+def test_streams_over_an_empty_source(spark, sf0001):
+    empty_src = _scratch() + "/empty_extract"
+    spark.read.parquet(f"{sf0001}/loan_extract.parquet").limit(0).write.parquet(empty_src)
+    got = SI.ingest_stream(spark, empty_src, _scratch())
+    assert got.count() == 0 and got.columns == P.loans(spark, sf0001).columns
