@@ -21,7 +21,7 @@ from lendscope.functions.scoring import (
     probability_of_default,
 )
 from lendscope.policy import DEFAULT_POLICY, Policy
-from lendscope.sources.tables import small_lookup
+from lendscope.sources.tables import materialize_small, small_lookup
 
 # Known states, sectors and scorecard segments number in the hundreds; a
 # broadcast is used only up to this many rows.
@@ -36,11 +36,18 @@ def distinct_applications(apps: DataFrame) -> DataFrame:
 
 
 def known_values(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    states = small_lookup(loans.select(F.col("state").alias("_known_state")).distinct(), MAX_LOOKUP_ROWS)
-    sectors = small_lookup(
-        loans.select(F.col("naics_sector").alias("_known_sector")).distinct(), MAX_LOOKUP_ROWS
-    )
-    return states, sectors
+    """The portfolio's states and sectors, stored once as one size-checked lookup."""
+    pairs = F.explode(F.array(
+        F.struct(F.lit("state").alias("kind"), F.col("state").alias("value")),
+        F.struct(F.lit("sector").alias("kind"), F.col("naics_sector").alias("value")),
+    ))
+    known, small = materialize_small(loans.select(pairs.alias("p")).select("p.*").distinct(), MAX_LOOKUP_ROWS)
+
+    def view(kind: str, name: str) -> DataFrame:
+        v = known.where(F.col("kind") == kind).select(F.col("value").alias(name))
+        return F.broadcast(v) if small else v
+
+    return view("state", "_known_state"), view("sector", "_known_sector")
 
 
 def with_violations(apps: DataFrame, states: DataFrame, sectors: DataFrame,

@@ -65,6 +65,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialize_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """Checkpoint ``df`` to the shared folder and report whether it has at most ``max_rows`` rows."""
+    from lendscope.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return stored, stored.count() <= max_rows
+
+
 def small_lookup(df: DataFrame, max_rows: int) -> DataFrame:
     """Materialise a lookup table once and broadcast it only if it is within ``max_rows``.
 
@@ -74,9 +83,5 @@ def small_lookup(df: DataFrame, max_rows: int) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    from lendscope.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    n = stored.count()
-    return F.broadcast(stored) if n <= max_rows else stored
+    stored, small = materialize_small(df, max_rows)
+    return F.broadcast(stored) if small else stored
