@@ -3,9 +3,10 @@
 Lines that share an ordering key (repeated loan numbers, re-sent copies) are
 interchangeable, but a cut may fall inside such a group, and the group may be
 huge. The lines are checkpointed, which fixes their partitions and order;
-each line's place is its partition's offset plus its position inside the
-partition, both read from the checkpointed layout. Exactly ``quota`` lines per
-group are chosen, and every task handles only its own partition.
+each line's place is its partition's offset within its group plus its
+position among the group's lines of that partition, both read from the
+checkpointed layout. Exactly ``quota`` lines per group are chosen, and no
+task handles more than one partition's share of a group.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ def choose_by_position(lines: DataFrame, quota: Column, group: list[str], flag:
     """``lines`` plus boolean ``flag``: true for exactly ``quota`` lines of each ``group``."""
     ensure_checkpoint_dir(lines.sparkSession)
     fixed = lines.withColumn("_quota", quota).checkpoint(eager=True)
+    # Position of a line among its group's lines in the same checkpoint
+    # partition: each window chunk is at most one partition's share of a group.
+    chunk = Window.partitionBy(*group, "_pid").orderBy("_mono")
     placed = (
         fixed.withColumn("_mono", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mono", _ROW_BITS))
-        .withColumn("_row", F.col("_mono").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+        .withColumn("_row", F.row_number().over(chunk) - 1)
         .drop("_mono")
     )
     per_part = placed.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_pn"))

@@ -152,3 +152,20 @@ def test_split_with_a_hot_key_matches_brute_force(spark, hot_lines):
     if hot_lines:
         flags = [h for k, _, h in got if k == hot]
         assert 0 < sum(flags) < len(flags)
+
+
+def test_split_with_hot_keys_in_both_classes(spark):
+    import hashlib
+
+    from lendscope.operators.model import stratified_split
+
+    # Made-up labelled lines: each class has a repeated loan sitting at its cut.
+    rows = [(i, int(i % 9 == 0)) for i in range(1, 4001)]
+    for target in (0, 1):
+        cls = sorted((r[0] for r in rows if r[1] == target),
+                     key=lambda k: (hashlib.md5(f"42:{k}".encode()).hexdigest(), k))
+        hot = cls[int(len(cls) * 0.2 + 0.5)]
+        rows += [(hot, target)] * 400
+    df = spark.createDataFrame(rows, "loan_id bigint, target int").repartition(6)
+    got = sorted(tuple(r) for r in stratified_split(df).select("loan_id", "target", "holdout").collect())
+    assert got == _brute_force_split(rows)
