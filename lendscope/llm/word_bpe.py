@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.shared import joined, pieces
 
 #: Encodings kept between texts; beyond that many they are computed anew.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 500_000
 
 #: What Unicode calls white space. Python's ``split`` also parts at U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -165,20 +165,24 @@ class WordEncoder:
             chunk = unicodedata.normalize("NFC", chunk).replace("\u03a3", "\u03c3")
         chunk = chunk.lower()
         if chunk.isalpha():
-            words = [chunk]
-        elif chunk[:-1].isalpha() and not chunk[-1].isalpha():
-            words = [chunk[:-1], chunk[-1]]
-        else:
-            words = self.words.findall(chunk)
-        if chunk.isascii() and chunk.isprintable():
-            return words
-        return [word.encode().decode("latin-1").translate(self.symbols) for word in words]
+            return [chunk]
+        if chunk[:-1].isalpha() and not chunk[-1].isalpha():
+            return [chunk[:-1], chunk[-1]]
+        return self.words.findall(chunk)
 
     def _learn(self, chunks: set[str]) -> None:
         split = {chunk: self._words(chunk) for chunk in chunks}
-        ids = self.encode_words({word for words in split.values() for word in words})
+        new = {
+            word: word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.symbols)
+            for words in split.values()
+            for word in words
+            if word not in self.memo
+        }
+        ids = self.encode_words(set(new.values()))
+        self.memo.update((word, ids[symbols]) for word, symbols in new.items())
         for chunk, words in split.items():
-            self.memo[chunk] = ids[words[0]] if len(words) == 1 else b"".join([ids[word] for word in words])
+            if len(words) != 1 or words[0] != chunk:
+                self.memo[chunk] = b"".join([self.memo[word] for word in words])
 
     def _chunks(self, text: str) -> list[str]:
         if self.specials and "<" in text and self.specials.search(text):
