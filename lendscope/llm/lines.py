@@ -21,6 +21,9 @@ from lendscope.sources.tables import broadcast_if_small
 #: Shorter lines must match exactly: a few edits make another line of them.
 NEAR_CHARS = 30
 
+#: Groups of letters whose counts tell most lines apart before their texts are compared.
+LETTER_GROUPS = ("etz", "aoj", "inq", "srx", "hlk", "dcugb", "mfpwvy")
+
 #: Lines that joins may hold in every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -53,15 +56,33 @@ def _keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*indexed), F.array(*wanted)
 
 
+def _letter_counts(line: Column) -> Column:
+    """How many letters of each of seven groups a line has, as the bytes of a long."""
+    total = F.lit(0).cast("long")
+    for i, letters in enumerate(LETTER_GROUPS):
+        count = F.char_length(line) - F.char_length(F.translate(line, letters, ""))
+        total = total + F.shiftleft((count % 256).cast("long"), 8 * i)
+    return total
+
+
+def _may_be_near(a: Column, b: Column, edits: int) -> Column:
+    """Whether two lines' letter counts allow so few edits: one changes at most two counts, by one each."""
+    total = F.lit(0)
+    for i in range(len(LETTER_GROUPS)):
+        apart = F.abs(F.shiftright(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftright(b, 8 * i).bitwiseAND(F.lit(255)))
+        total = total + F.least(apart, 256 - apart)
+    return total <= 2 * edits
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether at most ``edits`` insertions, deletions and replacements of characters turn ``a`` into ``b``.
 
     After each character of ``a``, bit j of the e-th number tells whether e edits can have used up
     j - ``edits`` characters more of ``b`` than of ``a``.
     """
-    other, band = F.split(b, ""), (1 << 2 * edits + 1) - 1
+    band = (1 << 2 * edits + 1) - 1
 
-    def equal(letter: Column, place: Column) -> Column:
+    def equal(other: Column, letter: Column, place: Column) -> Column:
         bits = [
             F.when(F.get(other, place + j - edits) == letter, F.lit(1 << j)).otherwise(F.lit(0)) for j in range(2 * edits + 1)
         ]
@@ -87,9 +108,11 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         every = state["e0"]
         for e in range(1, edits + 1):
             every = every.bitwiseOR(state[f"e{e}"])
-        return F.expr("true") & (every.bitwiseAND(F.call_function("shiftleft", F.lit(1), (more + edits).cast("int"))) != 0)
+        return every.bitwiseAND(F.call_function("shiftleft", F.lit(1), more + edits)) != 0
 
-    letters = F.transform(F.split(a, ""), equal)
+    # The array around the letters of ``b`` binds them, so that they are split once and not for each letter of ``a``.
+    both = F.transform(F.array(F.split(b, "")), lambda other: F.transform(F.split(a, ""), lambda x, i: equal(other, x, i)))
+    letters = F.element_at(both, 1)
     return (F.abs(more) <= edits) & F.aggregate(letters, start, step, reached)
 
 
@@ -105,7 +128,7 @@ def _distinct(lines: DataFrame, *more: Column) -> DataFrame:
     return (
         lines.select(F.struct("doc", "place").alias("first"), F.xxhash64("line").alias("name"), second, *more)
         .groupBy("name", "second")
-        .agg(F.min("first").alias("first"), *[F.any_value(column).alias(column) for column in ("indexed", "wanted") if more])
+        .agg(F.min("first").alias("first"), *[F.any_value(column).alias(column) for column in ("indexed", "wanted", "counts") if more])
         .drop("second")
     )
 
@@ -115,10 +138,11 @@ def repeated_lines(docs: DataFrame, edits: int = 2, id_column: str = "doc_id", t
     lines = _lines(docs, id_column, text_column)
     long = lines.where(F.char_length("line") >= NEAR_CHARS - edits)
     indexed, wanted = _keys(F.col("line"), edits)
-    keyed = _distinct(long, indexed.alias("indexed"), wanted.alias("wanted"))
-    shorter = keyed.select(F.explode("indexed").alias("key"), F.col("name").alias("a"))
-    longer = keyed.select(F.explode("wanted").alias("key"), F.col("name").alias("b"))
-    met = stored(shorter.join(longer, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    keyed = _distinct(long, indexed.alias("indexed"), wanted.alias("wanted"), _letter_counts(F.col("line")).alias("counts"))
+    shorter = keyed.select(F.explode("indexed").alias("key"), F.col("name").alias("a"), F.col("counts").alias("counts_a"))
+    longer = keyed.select(F.explode("wanted").alias("key"), F.col("name").alias("b"), F.col("counts").alias("counts_b"))
+    alike = shorter.join(longer, "key").where((F.col("a") != F.col("b")) & _may_be_near(F.col("counts_a"), F.col("counts_b"), edits))
+    met = stored(alike.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     firsts = stored(_distinct(lines), "lines")
     names = met.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     places = firsts.join(names, "name").select("name", "first.*")
