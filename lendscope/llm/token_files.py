@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,14 +33,14 @@ MAGIC = b"TOK1"
 #: A block is closed once it holds this many ids; a longer document has a block to itself.
 BLOCK_IDS = 1 << 20
 
-MEMO_ENTRIES = 200_000
+MEMO_ENTRIES = 600_000
 
 #: Split pattern of byte-level vocabularies.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Coarser pieces, which no word crosses.
 _CHUNKS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Python takes these for white space, Unicode does not.
-_SEPARATOR = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 #: For each control byte, which of the four bytes of its four ranks are written.
 _WRITTEN = np.arange(4) <= (np.arange(256)[:, None, None] >> np.array([0, 2, 4, 6])[:, None] & 3)
@@ -56,20 +57,26 @@ class ByteEncoder(dict):
         self.model = self.tokenizer.model
         self.symbols = dict(enumerate(byte_symbols()))
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join([*map(re.escape, special), _SEPARATOR.pattern]))
+        self.special = [*special, *_SEPARATORS]
 
     def __missing__(self, chunk: str) -> bytes:
-        words = [chunk] if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()) else _WORDS.findall(chunk)
-        ids = [
-            token.id
-            for word in words
-            for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.symbols))
-        ]
-        self[chunk] = found = np.array(ids, "<u4").tobytes()
+        if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
+            words = [chunk]
+        elif chunk[1:-1].isalpha() and chunk[0] == " " and not chunk[-1].isalpha():
+            words = [chunk[:-1], chunk[-1]]
+        else:
+            words = _WORDS.findall(chunk)
+        if len(words) > 1:
+            found = b"".join([self[word] for word in words])
+        else:
+            ascii_word = chunk.isascii() and chunk.isprintable()
+            word = chunk.replace(" ", self.symbols[32]) if ascii_word else chunk.encode().decode("latin-1").translate(self.symbols)
+            found = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        self[chunk] = found
         return found
 
     def encode(self, text: str) -> bytes:
-        if self.special.search(text):
+        if any(special in text for special in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) > MEMO_ENTRIES:
             self.clear()
@@ -82,17 +89,16 @@ def _encoder(spec: str) -> ByteEncoder:
 
 
 def pack(ids: np.ndarray) -> bytes:
-    """Ids as their table by falling frequency, control bytes and ranks."""
-    distinct, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    place = np.empty(len(order), "<u4")
-    place[order] = np.arange(len(order))
+    """Ids as their table by falling frequency, control bytes and ranks. Takes memory for the largest id."""
+    counts = np.bincount(ids)
+    table = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype("<u4")
+    place = np.zeros(len(counts), "<u4")
+    place[table] = np.arange(len(table))
     ranks = np.zeros(-(-len(ids) // 4) * 4, "<u4")
-    ranks[: len(ids)] = place[np.searchsorted(distinct, ids)]
+    ranks[: len(ids)] = place[ids]
     sizes = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     control = (sizes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1).astype(np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[_WRITTEN[control].reshape(-1, 4)]
-    table = distinct[order].astype("<u4")
     return struct.pack("<QI", len(ids), len(table)) + table.tobytes() + control.tobytes() + data.tobytes()
 
 
