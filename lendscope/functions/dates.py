@@ -55,3 +55,14 @@ def parse_approval_date(c: Column) -> Column:
         _form(s, _MONTH_D_YYYY, "MMM d, yyyy"),
         _form(s, _MDY_SLASH, "d/M/yyyy"),
     )
+
+
+def as_utc(moment: Column) -> Column:
+    """The point in time of a timestamp without time zone, read as UTC whatever the session's time zone."""
+    minutes = (F.unix_date(moment.cast("date")) * 24 + F.hour(moment)).cast("long") * 60 + F.minute(moment)
+    return F.timestamp_micros(minutes * 60_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("long"))
+
+
+def utc_hour(instant: Column) -> Column:
+    """The start of the UTC hour that holds a point in time."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)

@@ -15,14 +15,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.sources.tables import bounded_rows
 
 SECTOR_PREFIX = "naics_sector_"
 STATE_PREFIX = "state_"
 INTERCEPT = "intercept"
 NUMERIC_FEATURES = ("loan_amount", "term_months")
-# A model document larger than this is not a model of this kind.
-MAX_MODEL_TERMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -41,9 +38,7 @@ class ModelParams:
     @staticmethod
     def from_frame(model: DataFrame) -> "ModelParams":
         """Parameters from a (feature, coefficient, center, spread) table."""
-        rows = bounded_rows(
-            model.select("feature", "coefficient", "center", "spread"), MAX_MODEL_TERMS, "model"
-        )
+        rows = model.select("feature", "coefficient", "center", "spread").collect()
         if not rows:
             raise ValueError("the model has no terms; no probability of default can be formed")
         coefs, centers, spreads = {}, {}, {}

@@ -32,7 +32,6 @@ from lendscope.functions.scoring import (
 from lendscope.operators.selection import choose_by_position
 from lendscope.sources.tables import bounded_rows
 
-MAX_VOCABULARY = 100_000
 NUMERIC = ["loan_amount", "term_months"]
 SPLIT_BUCKET_HEX = 3  # 16^3 = 4096 hash-prefix buckets per class
 
@@ -67,11 +66,9 @@ class Vocabulary:
 
     @staticmethod
     def from_loans(loans: DataFrame) -> "Vocabulary":
-        rows = bounded_rows(
-            loans.select("naics_sector", "state").distinct(), MAX_VOCABULARY, "sector x state levels"
-        )
-        sectors = sorted({r[0] for r in rows}, key=_code_point_key)
-        states = sorted({r[1] for r in rows}, key=_code_point_key)
+        rows = level_counts(loans).select("kind", "code").collect()
+        sectors = sorted((r.code for r in rows if r.kind == 0), key=_code_point_key)
+        states = sorted((r.code for r in rows if r.kind == 1), key=_code_point_key)
         return Vocabulary(sectors, states)
 
     @property

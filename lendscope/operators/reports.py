@@ -1,9 +1,9 @@
 """Dashboard datasets over the scored loans and the scorecard.
 
 All are small aggregates. Top-k lists sort only the per-group rows; the
-state x sector matrices are built by pivoting the scorecard (one row per
-state, one column per sector) and unpivoting back, so the full grid comes
-out without pairing every state with every sector in a join.
+state x sector matrices gather each state's cells in a map and look every
+sector up in it, so codes may hold any characters and no join pairs every
+state with every sector.
 """
 
 from __future__ import annotations
@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import cleansing as C
 from lendscope.functions.measures import pct_rate_or_null, pct_rate_or_zero
-from lendscope.sources.tables import bounded_rows, broadcast_if_small
+from lendscope.sources.tables import broadcast_if_small
 
-# Sector and state vocabularies are tiny; a pivot never takes more columns.
-MAX_PIVOT_VALUES = 10_000
 MAX_NAME_ROWS = 100_000
 
 
@@ -110,22 +108,11 @@ def top_el_states(scored: DataFrame, k: int = 3) -> DataFrame:
 
 def segment_matrix(scorecard: DataFrame, value_col: str, sector_names: DataFrame) -> DataFrame:
     """State x sector cells of ``value_col``; 0.0 where the pair is not a segment."""
-    sectors = [
-        r[0]
-        for r in bounded_rows(
-            scorecard.select("naics_sector").distinct(), MAX_PIVOT_VALUES, "scorecard sectors"
-        )
-    ]
-    sectors.sort()
-    wide = (
-        scorecard.groupBy("state")
-        .pivot("naics_sector", sectors)
-        .agg(F.first(value_col))
-        .fillna(0.0, subset=sectors)
-    )
-    long = wide.unpivot(
-        "state", [F.col(f"`{s}`") for s in sectors], "naics_sector", "value"
-    )
+    sectors = sorted(r[0] for r in scorecard.select("naics_sector").distinct().collect())
+    cells = F.map_from_entries(F.collect_list(F.struct("naics_sector", F.col(value_col).cast("double"))))
+    code = F.explode(F.array(*[F.lit(s) for s in sectors]).cast("array<string>")).alias("naics_sector")
+    grid = scorecard.groupBy("state").agg(cells.alias("cells")).select("state", "cells", code)
+    long = grid.select("state", "naics_sector", F.coalesce(F.try_element_at("cells", "naics_sector"), F.lit(0.0)).alias("value"))
     labelled = with_sector_names(long, sector_names)
     return labelled.select(
         "state",
@@ -133,7 +120,7 @@ def segment_matrix(scorecard: DataFrame, value_col: str, sector_names: DataFrame
         F.concat(F.col("naics_sector"), F.lit(" - "), F.coalesce("industry_name", F.lit(""))).alias(
             "column_label"
         ),
-        F.col("value").cast("double").alias("value"),
+        "value",
     )
 
 

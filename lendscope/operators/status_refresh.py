@@ -38,13 +38,6 @@ def latest_status(messages: DataFrame) -> DataFrame:
     return w.select("loan_id", "w.as_of", "w.severity", "w.status")
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine two latest-status tables; the result is again one row per loan."""
-    both = current.unionByName(incoming)
-    w = both.groupBy("loan_id").agg(F.max(winner_struct(F.col("as_of"), F.col("status"))).alias("w"))
-    return w.select("loan_id", "w.as_of", "w.severity", "w.status")
-
-
 def apply_latest(loans: DataFrame, latest: DataFrame) -> DataFrame:
     """Loans with status replaced by the winning message's, when there is one."""
     upd = latest.select("loan_id", F.col("status").alias("_new_status"))
@@ -55,4 +48,4 @@ def apply_latest(loans: DataFrame, latest: DataFrame) -> DataFrame:
 
 def unknown_loan_messages(messages: DataFrame, loans: DataFrame) -> DataFrame:
     """Messages naming loans absent from the loans table, set aside untouched."""
-    return messages.join(loans.select("loan_id").distinct(), "loan_id", "left_anti")
+    return messages.join(loans.select("loan_id"), "loan_id", "left_anti")

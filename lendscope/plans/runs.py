@@ -64,7 +64,9 @@ def bi_csv_exports(spark, data_dir):
     files = parts[0]
     for p in parts[1:]:
         files = files.unionByName(p)
-    return files.groupBy("export_name").agg(F.count(F.lit(1)).alias("row_count"))
+    counts = files.groupBy("export_name").agg(F.count(F.lit(1)).alias("row_count"))
+    names = spark.createDataFrame([(name,) for name in EXPORTS], "export_name string")
+    return names.join(counts, "export_name", "left").select("export_name", F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
 
 def model_scorecard_drift(spark, data_dir):

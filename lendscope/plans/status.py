@@ -16,8 +16,11 @@ MESSAGES = "status_updates"
 
 def refresh_loans(spark: SparkSession, loans_df: DataFrame, messages: DataFrame, out_dir: str) -> DataFrame:
     """Write the refreshed loans table (replacing it) and the set-aside messages."""
-    replace_table(SR.unknown_loan_messages(messages, loans_df), f"{out_dir}/unknown_loan_messages")
-    refreshed = SR.apply_latest(loans_df, SR.latest_status(messages)).select(*LOAN_COLUMNS)
+    known = replace_table(loans_df.select("loan_id").distinct(), f"{out_dir}/known_loans")
+    replace_table(SR.unknown_loan_messages(messages, known), f"{out_dir}/unknown_loan_messages")
+    # Stored first: a join splits a loan with very many lines only if its other side isn't an aggregate.
+    latest = replace_table(SR.latest_status(messages), f"{out_dir}/latest_status")
+    refreshed = SR.apply_latest(loans_df, latest).select(*LOAN_COLUMNS)
     return replace_table(refreshed, f"{out_dir}/loans_refreshed")
 
 

@@ -10,7 +10,7 @@ split across tasks).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,34 +26,12 @@ USED_COLUMNS = [
 ]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A delivery that is one file with one row group is read by one task, and
-    the regular-expression cleansing that follows would run on one core.
-    Such a scan is repartitioned round-robin (a shuffle of the used columns
-    only) and kept in memory (spilling to disk), so that filters on cleansed
-    values are not pushed back below the shuffle into the single scan task,
-    and so that every job over the same small extract reuses the spread copy.
-    A scan already split into at least as many tasks as there are cores, as
-    any large delivery is, is left as it is: no shuffle and no caching.
-    """
-    try:
-        have = df.rdd.getNumPartitions()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    if have >= cores:
-        return df
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _bind(raw: DataFrame) -> DataFrame:
     missing = [c for c in [KEY, *USED_COLUMNS] if c not in raw.columns]
     if missing:
         raise ValueError(f"extract lacks columns {missing}")
     used = raw.select(F.col(KEY).cast("bigint").alias(KEY), *[F.col(c).cast("string") for c in USED_COLUMNS])
-    return spread(used).select(KEY, *[null_tokens_to_null(F.col(c)).alias(c) for c in USED_COLUMNS])
+    return used.select(KEY, *[null_tokens_to_null(F.col(c)).alias(c) for c in USED_COLUMNS])
 
 
 def scan_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +46,18 @@ def scan_extract_frame(raw: DataFrame) -> DataFrame:
 
 def scan_extract_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Scan a headed CSV delivery: all columns as text, bound by header name."""
-    import os
-
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"extract not found at {path}")
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("inferSchema", False)
-        .csv(path)
     )
+    try:
+        raw = reader.csv(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"extract not found at {path}") from exc
+        raise
     return _bind(raw)
 
 

@@ -1,9 +1,9 @@
 """Reading input tables and writing replaceable output tables.
 
 Input tables are Parquet files named after the table inside one folder.
-Output tables are Parquet folders written with replace semantics: the
-committer writes a full new copy and a rerun after a stop leaves exactly one
-copy of every row. A stage never overwrites the path it reads from; each
+Output tables are Parquet folders written with replace semantics: a rerun
+leaves exactly one copy of every row. The earlier version goes before the new
+one is complete, so after a stop the table is missing until the rerun. A stage never overwrites the path it reads from; each
 stage has its own table.
 """
 
@@ -37,10 +37,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a table that is known to be small, refusing one that is not.
 

@@ -29,7 +29,8 @@ def status_stream(spark: SparkSession, loans_df: DataFrame, source: str, out_dir
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the status refresh stream over ``source`` and return the refreshed loans table."""
     log, unknown = f"{out_dir}/status_log", f"{out_dir}/unknown_loan_messages"
-    known = loans_df.select("loan_id").distinct()
+    # Stored once, so that no micro-batch cleanses the extract again.
+    known = replace_table(loans_df.select("loan_id").distinct(), f"{out_dir}/known_loans")
 
     messages = read_stream(spark, source, max_files_per_trigger)
     winners = SR.message_status(messages).groupBy("loan_id").agg(
@@ -50,7 +51,7 @@ def status_stream(spark: SparkSession, loans_df: DataFrame, source: str, out_dir
     latest = latest_per_key(
         spark, log, ["loan_id"], "loan_id bigint, as_of timestamp_ntz, severity int, status string"
     )
-    refreshed = SR.apply_latest(loans_df, latest).select(*LOAN_COLUMNS)
+    refreshed = SR.apply_latest(loans_df, replace_table(latest, f"{out_dir}/latest_status")).select(*LOAN_COLUMNS)
     return replace_table(refreshed, f"{out_dir}/loans_refreshed")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.functions.dates import as_utc, utc_hour
 from lendscope.operators import underwriting as U
 from lendscope.plans.ingest import loans
 from lendscope.plans.reporting import scored_scorecard
@@ -44,7 +45,7 @@ def _lookups(spark: SparkSession, data_dir: str):
 def _deduplicated(stream: DataFrame, event_time: str) -> DataFrame:
     ts = f"_{event_time}_ts"
     return (
-        stream.withColumn(ts, F.col(event_time).cast("timestamp"))
+        stream.withColumn(ts, as_utc(F.col(event_time)))
         .withWatermark(ts, LATE_HORIZON)
         .dropDuplicatesWithinWatermark(["application_id"])
     )
@@ -123,7 +124,7 @@ def decision_windows_batch(batch_decisions: DataFrame, applications: DataFrame)
     )
     valid = batch_decisions.where(F.col("valid")).join(apps, "application_id")
     return valid.groupBy(
-        F.date_trunc("hour", F.col("submitted_at").cast("timestamp")).alias("window_start"), "decision"
+        utc_hour(as_utc(F.col("submitted_at"))).alias("window_start"), "decision"
     ).agg(
         F.count(F.lit(1)).alias("applications"),
         F.sum("loan_amount").alias("requested_amount"),

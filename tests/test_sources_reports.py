@@ -3,9 +3,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from lendscope.functions.dates import as_utc, utc_hour
+from lendscope.operators.reports import expected_loss_matrix
 from lendscope.plans import ingest as P
 from lendscope.plans import reporting as RP
-from lendscope.sources.extract import USED_COLUMNS, head_sample, scan_extract_csv
+from lendscope.sources.extract import USED_COLUMNS, head_sample, scan_extract, scan_extract_csv
+from lendscope.streaming.common import latest_per_key, write_batch
 from tests.oracle import assert_same, duck
 
 
@@ -94,3 +97,42 @@ def test_head_sample_with_a_hot_key(spark, n):
     df = spark.createDataFrame(rows, "loan_id bigint").repartition(5)
     got = sorted(r[0] for r in head_sample(df, n).collect())
     assert got == sorted(r[0] for r in rows)[:n]
+
+
+def test_replaced_extract_is_read_anew(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(sf0001 + "/loan_extract.parquet").limit(25).toPandas()
+    path = tmp_path / "loan_extract.parquet"
+    lines.head(10).to_parquet(path)
+    assert scan_extract(spark, str(tmp_path)).count() == 10
+    path.unlink()
+    lines.to_parquet(path)
+    spark.catalog.refreshByPath(str(path))
+    assert scan_extract(spark, str(tmp_path)).count() == 25
+
+
+def test_matrix_takes_any_sector_code(spark):
+    card = spark.createDataFrame(
+        [("CA", "ab", 1.0), ("CA", "AB", 2.0), ("NY", "a`", 3.0)], "state string, naics_sector string, total_expected_loss double"
+    )
+    names = spark.createDataFrame([("ab", "Made-up")], "naics_sector string, industry_name string")
+    cells = {(r.state, r.naics_sector): r.value for r in expected_loss_matrix(card, names).collect()}
+    assert len(cells) == 6 and cells["CA", "AB"] == 2.0 and cells["NY", "a`"] == 3.0 and cells["NY", "ab"] == 0.0
+
+
+def test_stream_tables_are_found_with_a_scheme(spark, tmp_path):
+    table = f"file:{tmp_path}/log"
+    assert latest_per_key(spark, table, ["k"], "k int, v int").count() == 0
+    for batch in (0, 1):
+        write_batch(spark.createDataFrame([(1, batch)], "k int, v int"), table, batch)
+    assert [tuple(r) for r in latest_per_key(spark, table, ["k"], "k int, v int").collect()] == [(1, 1)]
+
+
+def test_hours_are_utc_in_any_session(spark):
+    rows = spark.sql("SELECT TIMESTAMP_NTZ'2026-07-01 10:45:12.5' AS t")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        found = rows.select(F.unix_seconds(utc_hour(as_utc(F.col("t"))))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == 1782900000
