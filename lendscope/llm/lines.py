@@ -21,8 +21,8 @@ from lendscope.sources.tables import broadcast_if_small
 #: Shorter lines must match exactly: a few edits make another line of them.
 NEAR_CHARS = 30
 
-#: Groups of letters whose counts tell most lines apart before their texts are compared.
-LETTER_GROUPS = ("etz", "aoj", "inq", "srx", "hlk", "dcugb", "mfpwvy")
+#: Letters whose counts tell most lines apart before their texts are compared.
+COUNTED_LETTERS = "etaoinsrhldcum "
 
 #: Lines that joins may hold in every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -57,20 +57,29 @@ def _keys(line: Column, edits: int) -> tuple[Column, Column]:
 
 
 def _letter_counts(line: Column) -> Column:
-    """How many letters of each of seven groups a line has, as the bytes of a long."""
-    total = F.lit(0).cast("long")
-    for i, letters in enumerate(LETTER_GROUPS):
-        count = F.char_length(line) - F.char_length(F.translate(line, letters, ""))
-        total = total + F.shiftleft((count % 256).cast("long"), 8 * i)
+    """A line's length and how often it has each of fifteen letters, all modulo 16, as the half bytes of a long."""
+    total = F.shiftleft((F.char_length(line) % 16).cast("long"), 4 * len(COUNTED_LETTERS))
+    for i, letter in enumerate(COUNTED_LETTERS):
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        total = total.bitwiseOR(F.shiftleft((count % 16).cast("long"), 4 * i))
     return total
 
 
+def _more(a: Column, b: Column, number: int) -> Column:
+    """By how much one of the half bytes of ``b`` is above that of ``a``, modulo 16."""
+    ours, theirs = (F.shiftright(counts, 4 * number).bitwiseAND(F.lit(15)) for counts in (a, b))
+    return (theirs - ours).bitwiseAND(F.lit(15))
+
+
 def _may_be_near(a: Column, b: Column, edits: int) -> Column:
-    """Whether two lines' letter counts allow so few edits: one changes at most two counts, by one each."""
-    total = F.lit(0)
-    for i in range(len(LETTER_GROUPS)):
-        apart = F.abs(F.shiftright(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftright(b, 8 * i).bitwiseAND(F.lit(255)))
-        total = total + F.least(apart, 256 - apart)
+    """Whether letter counts allow so few edits between a line and one as long or longer.
+
+    A replacement changes at most two counts, by one each; an insertion changes one, and there are at least as
+    many of these as the longer line has more characters.
+    """
+    total = _more(a, b, len(COUNTED_LETTERS))
+    for i in range(len(COUNTED_LETTERS)):
+        total = total + F.least(_more(a, b, i), 16 - _more(a, b, i))
     return total <= 2 * edits
 
 
@@ -122,37 +131,24 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\p{L}"))
 
 
-def _distinct(lines: DataFrame, *more: Column) -> DataFrame:
-    """For each distinct line its ``name``, a hash, and ``first``, where it stands first."""
-    second = F.xxhash64(F.lit("second"), "line").alias("second")
-    return (
-        lines.select(F.struct("doc", "place").alias("first"), F.xxhash64("line").alias("name"), second, *more)
-        .groupBy("name", "second")
-        .agg(F.min("first").alias("first"), *[F.any_value(column).alias(column) for column in ("indexed", "wanted", "counts") if more])
-        .drop("second")
-    )
-
-
 def repeated_lines(docs: DataFrame, edits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> tuple[DataFrame, DataFrame]:
     """Where each distinct line stands first, and which of these places hold a near-copy of an earlier line."""
     lines = _lines(docs, id_column, text_column)
-    long = lines.where(F.char_length("line") >= NEAR_CHARS - edits)
+    named = lines.select(F.xxhash64("line").alias("name"), "line", F.struct("doc", "place").alias("first"))
+    firsts = stored(named.groupBy("name", "line").agg(F.min("first").alias("first")), "lines")
+    long = firsts.where(F.char_length("line") >= NEAR_CHARS - edits)
     indexed, wanted = _keys(F.col("line"), edits)
-    keyed = _distinct(long, indexed.alias("indexed"), wanted.alias("wanted"), _letter_counts(F.col("line")).alias("counts"))
-    shorter = keyed.select(F.explode("indexed").alias("key"), F.col("name").alias("a"), F.col("counts").alias("counts_a"))
-    longer = keyed.select(F.explode("wanted").alias("key"), F.col("name").alias("b"), F.col("counts").alias("counts_b"))
-    alike = shorter.join(longer, "key").where((F.col("a") != F.col("b")) & _may_be_near(F.col("counts_a"), F.col("counts_b"), edits))
-    met = stored(alike.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    firsts = stored(_distinct(lines), "lines")
+    counts = _letter_counts(F.col("line"))
+    shorter = long.select("name", counts.alias("counts_a"), indexed.alias("keys")).select(F.explode("keys").alias("key"), F.col("name").alias("a"), "counts_a")
+    longer = long.select("name", counts.alias("counts_b"), wanted.alias("keys")).select(F.explode("keys").alias("key"), F.col("name").alias("b"), "counts_b")
+    # Equally long lines look each other up, so one direction is enough.
+    once = (F.col("a") < F.col("b")) | (_more(F.col("counts_a"), F.col("counts_b"), len(COUNTED_LETTERS)) != 0)
+    alike = shorter.join(longer, "key").where(once & _may_be_near(F.col("counts_a"), F.col("counts_b"), edits))
+    met = stored(alike.select("a", "b").distinct(), "line-pairs")
     names = met.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    places = firsts.join(names, "name").select("name", "first.*")
-    texts = stored(lines.join(broadcast_if_small(places, BROADCAST_ROWS), ["doc", "place"]), "line-texts")
-    one, other = (
-        texts.select(F.col("name").alias(side), F.struct("doc", "place").alias(f"first_{side}"), F.col("line").alias(f"line_{side}"))
-        for side in "ab"
-    )
-    pairs = met.join(one, "a").join(other, "b").where(F.least(F.char_length("line_a"), F.char_length("line_b")) >= NEAR_CHARS - edits)
-    near = pairs.where(within_edits(F.col("line_a"), F.col("line_b"), edits))
+    texts = stored(firsts.join(broadcast_if_small(names, BROADCAST_ROWS), "name"), "line-texts")
+    one, other = (texts.select(F.col("name").alias(x), F.col("first").alias(f"first_{x}"), F.col("line").alias(f"line_{x}")) for x in "ab")
+    near = met.join(one, "a").join(other, "b").where(within_edits(F.col("line_a"), F.col("line_b"), edits))
     later = near.select(F.greatest("first_a", "first_b").alias("first")).distinct()
     return firsts.select("first"), later
 
