@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions import cleansing as C
@@ -15,8 +15,8 @@ LOAN_COLUMNS = [
 ]
 
 
-def cleanse_columns(raw: DataFrame) -> DataFrame:
-    """Every scanned line with all cleansed columns; approval_date may be null."""
+def cleanse_columns(raw: DataFrame, *more: Column) -> DataFrame:
+    """Every scanned line with all cleansed columns, and ``more``; approval_date may be null."""
     return raw.select(
         "loan_id",
         C.fill_borrower(F.col("BorrName")).alias("borr_name"),
@@ -27,16 +27,17 @@ def cleanse_columns(raw: DataFrame) -> DataFrame:
         C.clean_term(F.col("TermInMonths")).alias("term_months"),
         C.clean_date(F.col("ApprovalDate")).alias("approval_date"),
         C.clean_status(F.col("LoanStatus")).alias("status"),
+        *more,
     )
 
 
-def standardize_loans(raw: DataFrame) -> DataFrame:
-    """The loans: cleansed lines whose approval date parses.
+def standardize_loans(raw: DataFrame, *more: Column) -> DataFrame:
+    """The loans: cleansed lines whose approval date parses, with ``more`` columns of the same line.
 
     Zero and negative amounts, open loans and repeated lines are kept; no
-    output column is null.
+    cleansed column is null.
     """
-    return cleanse_columns(raw).where(F.col("approval_date").isNotNull())
+    return cleanse_columns(raw, *more).where(F.col("approval_date").isNotNull())
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

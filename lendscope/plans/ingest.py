@@ -16,7 +16,7 @@ from lendscope.functions import cleansing as C
 from lendscope.operators import ingest as I
 from lendscope.plans import sqltext as S
 from lendscope.session import output_path
-from lendscope.sources.extract import head_sample, scan_extract
+from lendscope.sources.extract import head_sample, number_lines, scan_extract, scan_unnumbered_csv
 from lendscope.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -106,22 +106,30 @@ FILL_TEXT_DEFAULTS_SQL = (
 )
 
 
+def _store(scan: DataFrame, out_dir: str) -> DataFrame:
+    """Write the loans and the quarantine of scanned lines, replacing earlier ones, and log their counts."""
+    table = replace_table(I.standardize_loans(scan), f"{out_dir}/{LOANS_TABLE}")
+    rejects = replace_table(I.rejected_rows(scan), f"{out_dir}/{REJECTS_TABLE}")
+    # Both counts come from the written files' own metadata, not from a second pass over the extract.
+    kept, dropped = table.count(), rejects.count()
+    log.info("ingest: %d extract lines, %d loans kept, %d quarantined", kept + dropped, kept, dropped)
+    return table
+
+
 def ingest_loans(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the loans table (replacing any earlier one) and the quarantine.
+    """Write the loans table (replacing any earlier one) and the quarantine."""
+    return _store(scan_extract(spark, data_dir), out_dir)
+
 
-    Logs the raw and kept line counts, read from the written tables' own
-    metadata rather than by a second pass over the extract.
+def load_csv_delivery(spark: SparkSession, path: str, out_dir: str, multiline: bool = True) -> DataFrame:
+    """Load a published CSV delivery, which has no loan numbers, into the stored loans table.
+
+    Lines are numbered repeatably (see ``number_lines``); those without a readable approval date go to the
+    quarantine under their number. A missing delivery or column is an error. Without line breaks inside quoted
+    values, ``multiline=False`` lets Spark split large files.
     """
-    scan = scan_extract(spark, data_dir)
-    cleansed = I.cleanse_columns(scan)
-    table = replace_table(
-        cleansed.where(F.col("approval_date").isNotNull()), f"{out_dir}/{LOANS_TABLE}"
-    )
-    replace_table(I.rejected_rows(scan), f"{out_dir}/{REJECTS_TABLE}")
-    kept = table.count()
-    raw = read_table(spark, data_dir, "loan_extract").count()
-    log.info("ingest: %d extract lines, %d loans kept, %d quarantined", raw, kept, raw - kept)
-    return table
+    lines = number_lines(scan_unnumbered_csv(spark, path, multiline), f"{out_dir}/numbered_lines")
+    return _store(lines, out_dir)
 
 
 def loan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from lendscope.functions.text import NULL_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
-_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
+WHITE_SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
 _NUM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
 _MONTH_NAMES = (
@@ -24,7 +24,7 @@ def nulled(col: str) -> str:
 
 
 def strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"regexp_replace({expr}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
 
 
 def decimal(expr: str) -> str:
