@@ -135,12 +135,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, id_column: str = "doc_id", t
     """Where each distinct line stands first, and which of these places hold a near-copy of an earlier line."""
     lines = _lines(docs, id_column, text_column)
     named = lines.select(F.xxhash64("line").alias("name"), "line", F.struct("doc", "place").alias("first"))
-    firsts = stored(named.groupBy("name", "line").agg(F.min("first").alias("first")), "lines")
-    long = firsts.where(F.char_length("line") >= NEAR_CHARS - edits)
+    counts = F.when(F.char_length("line") >= NEAR_CHARS - edits, _letter_counts(F.col("line")))
+    firsts = stored(named.groupBy("name", "line").agg(F.min("first").alias("first")).withColumn("counts", counts), "lines")
+    long = firsts.where(F.col("counts").isNotNull())
     indexed, wanted = _keys(F.col("line"), edits)
-    counts = _letter_counts(F.col("line"))
-    shorter = long.select("name", counts.alias("counts_a"), indexed.alias("keys")).select(F.explode("keys").alias("key"), F.col("name").alias("a"), "counts_a")
-    longer = long.select("name", counts.alias("counts_b"), wanted.alias("keys")).select(F.explode("keys").alias("key"), F.col("name").alias("b"), "counts_b")
+    shorter = long.select("name", F.col("counts").alias("counts_a"), indexed.alias("keys")).select(F.explode("keys").alias("key"), F.col("name").alias("a"), "counts_a")
+    longer = long.select("name", F.col("counts").alias("counts_b"), wanted.alias("keys")).select(F.explode("keys").alias("key"), F.col("name").alias("b"), "counts_b")
     # Equally long lines look each other up, so one direction is enough.
     once = (F.col("a") < F.col("b")) | (_more(F.col("counts_a"), F.col("counts_b"), len(COUNTED_LETTERS)) != 0)
     alike = shorter.join(longer, "key").where(once & _may_be_near(F.col("counts_a"), F.col("counts_b"), edits))
