@@ -42,5 +42,6 @@ def strip(c: Column) -> Column:
 
 
 def parse_decimal(c: Column) -> Column:
-    """Double value of text that is a plain decimal number, else null."""
-    return F.when(c.rlike(DECIMAL_RE), c.try_cast("double"))
+    """Double value of text that is a plain decimal number, else null; so is a number too large for a double."""
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_RE) & (F.abs(value) < float("inf")), value)

@@ -76,7 +76,9 @@ def quality_profile(extract: DataFrame) -> DataFrame:
     computes every counter; the distinct-line count compares whole lines,
     every delivered column included.
     """
-    line = F.struct(*[F.col(f"`{c}`") for c in extract.columns])
+    # A digest of the line as JSON, nulls included, is shuffled instead of the line.
+    whole = F.to_json(F.struct(*[F.col(f"`{c}`") for c in extract.columns]), {"ignoreNullFields": "false"})
+    line = F.unhex(F.sha2(whole, 256))
     raw = extract.select(
         line.alias("_line"),
         F.col(KEY),

@@ -28,7 +28,8 @@ def strip(expr: str) -> str:
 
 
 def decimal(expr: str) -> str:
-    return f"CASE WHEN regexp_full_match({expr}, '{_NUM}') THEN TRY_CAST({expr} AS DOUBLE) END"
+    value = f"TRY_CAST({expr} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({expr}, '{_NUM}') AND isfinite({value}) THEN {value} END"
 
 
 def amount(col: str) -> str:

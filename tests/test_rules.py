@@ -17,6 +17,10 @@ def _one(spark, fn, values, dtype="string"):
     return [r[0] for r in df.orderBy("i").select(fn(F.col("v"))).collect()]
 
 
+def test_amount_too_large_for_a_double_is_unreadable(spark):
+    assert _one(spark, C.clean_amount, ["1e400", "-1e400", "1e300"]) == [0.0, 0.0, 1e300]
+
+
 def test_clean_amount(spark):
     got = _one(spark, C.clean_amount,
                ["$1,234.50", " 5000 ", "-$5", "1e3", "(500)", "tbd", "12d", None, "inf", "1_000", " 7　"])
