@@ -26,6 +26,7 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ class WordEncoder:
         self.longest = max(self.length.values())
         self.length[-1] = 0
         self.symbols = dict(enumerate(byte_symbols()))
-        self.strings = {token: text for text, token in [*self.vocabulary.items(), *self.special.items()]}
+        strings = {token: text for text, token in [*self.vocabulary.items(), *self.special.items()]}
+        self.ids, self.texts = pa.array(strings, pa.int32()), pa.array(strings.values(), pa.string())
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.standing = {text: token for text, token in self.vocabulary.items() if self._stands(token)}
         self.beside: dict[tuple[int, int], bool] = {}
@@ -201,9 +203,13 @@ class WordEncoder:
         self._learn(new)
         return [np.frombuffer(b"".join(map(self.memo.__getitem__, chunks)), np.int32) for chunks in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """Tokens joined by spaces, as files without a decoder give them; unknown ids are left out."""
-        return " ".join([self.strings[token] for token in ids if token in self.strings])
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Tokens joined by spaces, as files without a decoder give them; nulls and unknown ids are left out."""
+        ends = ids.offsets.to_numpy()
+        places = pc.index_in(ids.values.slice(ends[0], ends[-1] - ends[0]), value_set=self.ids)
+        kept = np.append(np.int32(0), np.cumsum(places.is_valid(), dtype=np.int32))
+        texts = self.texts.take(places.drop_null())
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(kept[ends - ends[0]]), texts), " ")
 
 
 @lru_cache(maxsize=1)
@@ -243,7 +249,6 @@ def decode(ids: Column, spec: str) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            parts = [pa.array([encoder.decode(x or []) for x in rows.to_pylist()], pa.string()) for rows in pieces([batch])]
-            yield joined(parts, pa.string())
+            yield joined([encoder.decode(rows) for rows in pieces([batch])], pa.string())
 
     return text(ids)
