@@ -3,11 +3,12 @@
 Two lines within k edits share a segment when one is cut into k+1: k edits
 cannot touch them all. So each distinct line is indexed by its segments, with
 its length and the segment's number, and looked up by those of its substrings
-that could be such a segment of an equally long or shorter line. What meets is
-verified by a banded edit distance whose band is a few bits of an integer.
+that could be such a segment of an equally long or shorter line. Lines that
+meet, and whose letter counts are close, are verified by a banded edit distance
+whose band is a few bits of an integer.
 
 Everything is built of DataFrame functions. Copies of a line count once before
-any lookup, and texts are fetched only for lines that met another.
+any lookup, and only lines that share a key with another go on to form pairs.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from lendscope.sources.tables import broadcast_if_small
 #: Shorter lines must match exactly: a few edits make another line of them.
 NEAR_CHARS = 30
 
-#: Letters whose counts tell most lines apart before their texts are compared.
-COUNTED_LETTERS = "etaoinsrhldcum "
+#: Up to 32 characters whose counts tell most lines apart before their texts are compared.
+COUNTED_LETTERS = "abcdefghijklmnopqrstuvwxyz ,.-'T"
 
 #: Lines that joins may hold in every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -35,52 +36,35 @@ def _segment(length: Column, number: int, segments: int) -> tuple[Column, Column
     return size * number + F.greatest(F.lit(0), number - short), size + (F.lit(number) >= short).cast("int")
 
 
-def _keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Hashes under which a line is indexed, and those under which it looks others up."""
-    length = F.char_length(line)
+def _keys(line: Column, length: Column, edits: int) -> Column:
+    """Hashes under which a line looks others up; the first ``edits`` + 1 are those under which it is indexed."""
 
     def key(shorter: int, number: int, shift: int) -> Column:
         start, size = _segment(length - shorter, number, edits + 1)
         return F.xxhash64(length - shorter, F.lit(number), F.substring(line, start + shift + 1, size))
 
-    numbers = range(edits + 1)
-    indexed = [key(0, number, 0) for number in numbers]
     # Edits before a segment can shift it by as many places; those after it must make up for the rest.
     wanted = [
-        key(shorter, number, shift)
+        (shorter, number, shift)
         for shorter in range(edits + 1)
-        for number in numbers
+        for number in range(edits + 1)
         for shift in range(-number, number + 1)
         if abs(shift - shorter) <= edits - number
     ]
-    return F.array(*indexed), F.array(*wanted)
+    # A line's own segments are also looked up, for lines of the same length.
+    return F.array(*[key(*place) for place in sorted(wanted, key=lambda place: (place[0], place[2]) != (0, 0))])
 
 
 def _letter_counts(line: Column) -> Column:
-    """A line's length and how often it has each of fifteen letters, all modulo 16, as the half bytes of a long."""
-    total = F.shiftleft((F.char_length(line) % 16).cast("long"), 4 * len(COUNTED_LETTERS))
-    for i, letter in enumerate(COUNTED_LETTERS):
-        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        total = total.bitwiseOR(F.shiftleft((count % 16).cast("long"), 4 * i))
-    return total
-
-
-def _more(a: Column, b: Column, number: int) -> Column:
-    """By how much one of the half bytes of ``b`` is above that of ``a``, modulo 16."""
-    ours, theirs = (F.shiftright(counts, 4 * number).bitwiseAND(F.lit(15)) for counts in (a, b))
-    return (theirs - ours).bitwiseAND(F.lit(15))
+    """How often a line has each counted letter, modulo 4, as pairs of bits.
 
-
-def _may_be_near(a: Column, b: Column, edits: int) -> Column:
-    """Whether letter counts allow so few edits between a line and one as long or longer.
-
-    A replacement changes at most two counts, by one each; an insertion changes one, and there are at least as
-    many of these as the longer line has more characters.
+    The pairs 00, 01, 11 and 10 follow each other, so that counts that are one apart differ in one bit.
     """
-    total = _more(a, b, len(COUNTED_LETTERS))
-    for i in range(len(COUNTED_LETTERS)):
-        total = total + F.least(_more(a, b, i), 16 - _more(a, b, i))
-    return total <= 2 * edits
+    total = F.lit(0).cast("long")
+    for i, letter in enumerate(COUNTED_LETTERS):
+        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))).bitwiseAND(F.lit(3))
+        total = total.bitwiseOR(F.shiftleft(count.bitwiseXOR(F.shiftright(count, 1)).cast("long"), 2 * i))
+    return total
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -135,22 +119,36 @@ def repeated_lines(docs: DataFrame, edits: int = 2, id_column: str = "doc_id", t
     """Where each distinct line stands first, and which of these places hold a near-copy of an earlier line."""
     lines = _lines(docs, id_column, text_column)
     named = lines.select(F.xxhash64("line").alias("name"), "line", F.struct("doc", "place").alias("first"))
-    counts = F.when(F.char_length("line") >= NEAR_CHARS - edits, _letter_counts(F.col("line")))
-    firsts = stored(named.groupBy("name", "line").agg(F.min("first").alias("first")).withColumn("counts", counts), "lines")
-    long = firsts.where(F.col("counts").isNotNull())
-    indexed, wanted = _keys(F.col("line"), edits)
-    shorter = long.select("name", F.col("counts").alias("counts_a"), indexed.alias("keys")).select(F.explode("keys").alias("key"), F.col("name").alias("a"), "counts_a")
-    longer = long.select("name", F.col("counts").alias("counts_b"), wanted.alias("keys")).select(F.explode("keys").alias("key"), F.col("name").alias("b"), "counts_b")
+    firsts = named.groupBy("name", "line").agg(F.min("first").alias("first"))
+    firsts = stored(firsts.withColumn("length", F.char_length("line")), "lines")
+    long = firsts.where(F.col("length") >= NEAR_CHARS - edits)
+    keys = long.select("name", F.posexplode(_keys(F.col("line"), F.col("length"), edits)).alias("number", "key"))
+
+    # Most lines meet no other. Whether a key is shared shows without forming pairs.
+    users = keys.groupBy("key").agg(F.min("name").alias("one"), F.max("name").alias("other"), F.min("number").alias("number"))
+    shared = stored(users.where((F.col("one") != F.col("other")) & (F.col("number") <= edits)).select("key"), "line-keys")
+    meeting = stored(keys.join(broadcast_if_small(shared, BROADCAST_ROWS), "key"), "line-meetings")
+    names = stored(meeting.select("name").distinct(), "line-names")
+    texts = firsts.join(broadcast_if_small(names, BROADCAST_ROWS), "name").withColumn("counts", _letter_counts(F.col("line")))
+    texts = stored(texts, "line-texts")
+
+    def side(x: str, rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(F.col("name").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns])
+
+    described = meeting.join(texts.select("name", "length", "counts"), "name")
+    indexed = side("a", described.where(F.col("number") <= edits), "key", "length", "counts")
+    wanted = side("b", described, "key", "length", "counts")
+    more = F.col("length_b") - F.col("length_a")
+    # A replacement changes at most two counts, by one each. An insertion changes one, and there are at least as
+    # many of these as the longer line has more characters.
+    alike = more + F.bit_count(F.col("counts_a").bitwiseXOR(F.col("counts_b"))) <= 2 * edits
     # Equally long lines look each other up, so one direction is enough.
-    once = (F.col("a") < F.col("b")) | (_more(F.col("counts_a"), F.col("counts_b"), len(COUNTED_LETTERS)) != 0)
-    alike = shorter.join(longer, "key").where(once & _may_be_near(F.col("counts_a"), F.col("counts_b"), edits))
-    met = stored(alike.select("a", "b").distinct(), "line-pairs")
-    names = met.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    texts = stored(firsts.join(broadcast_if_small(names, BROADCAST_ROWS), "name"), "line-texts")
-    one, other = (texts.select(F.col("name").alias(x), F.col("first").alias(f"first_{x}"), F.col("line").alias(f"line_{x}")) for x in "ab")
-    near = met.join(one, "a").join(other, "b").where(within_edits(F.col("line_a"), F.col("line_b"), edits))
-    later = near.select(F.greatest("first_a", "first_b").alias("first")).distinct()
-    return firsts.select("first"), later
+    once = (more > 0) | (more == 0) & (F.col("a") < F.col("b"))
+    pairs = indexed.join(wanted, (F.col("key_a") == F.col("key_b")) & once & alike)
+    met = stored(pairs.select("a", "b").distinct(), "line-pairs")
+    near = met.join(side("a", texts, "first", "line"), "a").join(side("b", texts, "first", "line"), "b")
+    later = near.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select(F.greatest("first_a", "first_b").alias("first"))
+    return firsts.select("first"), later.distinct()
 
 
 def drop_repeated(docs: DataFrame, edits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
