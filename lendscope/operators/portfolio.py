@@ -135,3 +135,32 @@ def severity_adjusted(scored: DataFrame) -> DataFrame:
     return both.select(
         "naics_sector", "state", "loss_severity", "total_expected_loss", "adjusted_expected_loss", "recommended_action", "adjusted_action"
     )
+
+
+def outcome_bands(dealt: DataFrame, bands: int = 10) -> DataFrame:
+    """Expected and actual defaults in bands of about equal size, from the safest to the riskiest.
+
+    ``dealt`` has one row per ``predicted_pd`` with its ``loans`` and ``defaults``, and the ``part`` of the value
+    range that it lies in, numbered in ascending order. Ranks are counted within parts and shifted by the sizes of
+    earlier parts, so that no task sorts all rows. Equal PDs share a band. Without defaults the captured share is null.
+    """
+    sizes = dealt.groupBy("part").agg(F.sum("loans").alias("size"))
+    total = F.sum("size").over(Window.partitionBy())
+    starts = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"), total.alias("n"))
+    rank = F.col("before") + F.sum("loans").over(Window.partitionBy("part").orderBy("predicted_pd"))
+    # One row per shuffle partition, whatever the number of loans.
+    ranked = dealt.join(F.broadcast(starts), "part").withColumn("rank", rank)
+    band = F.expr(f"CAST(({bands} * rank + n - 1) DIV n AS INT)")
+    sums = ranked.groupBy(band.alias("band")).agg(
+        F.sum("loans").alias("loans"),
+        F.sum(F.col("predicted_pd") * F.col("loans")).alias("expected_defaults"),
+        F.sum("defaults").alias("actual_defaults"),
+    )
+    captured = F.sum("actual_defaults").over(Window.orderBy(F.desc("band")))
+    defaults = F.sum("actual_defaults").over(Window.partitionBy())
+    return sums.select(
+        "*",
+        (100 * F.col("expected_defaults") / F.col("loans")).alias("mean_pd_pct"),
+        (100 * F.col("actual_defaults") / F.col("loans")).alias("default_rate_pct"),
+        F.when(defaults > 0, 100 * captured / defaults).alias("captured_defaults_pct"),
+    )

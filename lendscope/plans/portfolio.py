@@ -10,9 +10,11 @@ from lendscope.functions.scoring import score_loans
 from lendscope.functions.text import parse_decimal, strip
 from lendscope.operators import ingest as I
 from lendscope.operators import portfolio as P
+from lendscope.operators import status_refresh as SR
 from lendscope.plans import sqltext as S
 from lendscope.plans.ingest import loans
 from lendscope.plans.scoring import published_model, scored_loans
+from lendscope.plans.status import MESSAGES, RANKED_MESSAGES_SQL
 from lendscope.session import output_path
 from lendscope.sources.extract import scan_extract
 from lendscope.sources.tables import read_table, replace_table
@@ -119,3 +121,31 @@ SELECT naics_sector, state, severity AS loss_severity, total_expected_loss, loss
        WHEN observed_default_rate_pct < 6 THEN 'Grow' ELSE 'Maintain' END AS adjusted_action
 FROM judged"""
 )
+
+
+def model_outcome_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the published model's PDs compare with what became of loans that were open at the snapshot."""
+    out = output_path(spark, data_dir, "outcome_backtest")
+    latest = replace_table(SR.latest_status(read_table(spark, data_dir, MESSAGES)), f"{out}/latest_status")
+    closed = latest.where(C.is_resolved(F.col("status"))).select("loan_id", F.col("status").alias("outcome"))
+    tested = scored_loans(spark, data_dir).where(F.col("status") == C.CURRENT).join(closed, "loan_id")
+    by_pd = tested.groupBy("predicted_pd").agg(
+        F.count(F.lit(1)).alias("loans"), F.count_if(C.is_default(F.col("outcome"))).alias("defaults")
+    )
+    dealt = by_pd.repartitionByRange("predicted_pd").withColumn("part", F.spark_partition_id())
+    return P.outcome_bands(replace_table(dealt, f"{out}/outcomes"))
+
+
+MODEL_OUTCOME_BACKTEST_SQL = S.with_scored(
+    f""", {RANKED_MESSAGES_SQL},
+tested AS (SELECT s.predicted_pd AS pd, r.status = 'default' AS defaulted,
+    count(*) OVER (ORDER BY s.predicted_pd) AS r, count(*) OVER () AS n
+  FROM scored s JOIN ranked r ON r.loan_id = s.loan_id AND r.rn = 1
+  WHERE s.status = 'current' AND r.status IN ('default', 'paid-in-full')),
+bands AS (SELECT CAST((10 * r + n - 1) // n AS INTEGER) AS band, count(*) AS loans, sum(pd) AS expected_defaults,
+    count(*) FILTER (WHERE defaulted) AS actual_defaults
+  FROM tested GROUP BY band)
+SELECT *, 100 * expected_defaults / loans AS mean_pd_pct, 100 * actual_defaults / loans AS default_rate_pct,
+  100 * sum(actual_defaults) OVER (ORDER BY band DESC) / nullif(sum(actual_defaults) OVER (), 0) AS captured_defaults_pct
+FROM bands"""
+)

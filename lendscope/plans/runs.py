@@ -13,16 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.functions import cleansing as C
+from lendscope.functions.measures import pct_rate_or_zero, round2_half_even
 from lendscope.operators import model as M
 from lendscope.operators import ranking as R
 from lendscope.operators import scorecard as SC
 from lendscope.plans.analytics import export_rankings
-from lendscope.plans.ingest import ingest_loans, loans
+from lendscope.plans.ingest import LOANS_TABLE, ingest_loans, loans
 from lendscope.plans.modeling import SCORED_TABLE, run_model_step
 from lendscope.plans.scoring import MODEL_TABLE, scored_loans, write_scorecard_outputs
+from lendscope.plans.status import MESSAGES, refresh_loans
 from lendscope.session import output_path
 from lendscope.sources.exports import write_csv_export
-from lendscope.sources.tables import read_table
+from lendscope.sources.tables import read_table, replace_table
 
 EXPORTS = [
     "industry_risk_ranking", "state_risk_ranking", "segment_scorecard",
@@ -45,6 +48,45 @@ def risk_run_end_to_end(spark, data_dir):
     return risk_run(spark, data_dir, output_path(spark, data_dir, "run"))
 
 
+def refresh_portfolio(spark: SparkSession, loans_path: str, messages: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the stored loans table up to date and redo everything that depends on it, without the raw extract.
+
+    The refreshed loans replace those at ``loans_path``, which must exist; a complete copy stays below ``out_dir``
+    should the run stop meanwhile. Then come the rankings, the model step and the scorecard from the fitted PDs.
+    Returns, per segment, the closed loans and default rate before and after, its expected loss and policy.
+    """
+    exports, status = f"{out_dir}/exports", F.col("status")
+    old = spark.read.parquet(loans_path)
+    defaulted, resolved = F.count_if(C.is_default(status)), F.count_if(C.is_resolved(status))
+    before = old.groupBy(*SC.SEGMENT).agg(
+        resolved.alias("resolved_before"),
+        round2_half_even(pct_rate_or_zero(defaulted, resolved)).alias("default_rate_before_pct"),
+    )
+    before = replace_table(before, f"{out_dir}/segments_before")
+    loans_table = replace_table(refresh_loans(spark, old, messages, f"{out_dir}/status"), loans_path)
+    export_rankings(loans_table, exports)
+    run_model_step(spark, loans_table, f"{out_dir}/model", exports)
+    scored = spark.read.parquet(f"{out_dir}/model/{SCORED_TABLE}")
+    card = write_scorecard_outputs(scored, f"{out_dir}/scorecard", exports)
+    return card.join(before, SC.SEGMENT).select(
+        *SC.SEGMENT,
+        "total_loans",
+        "resolved_before",
+        F.col("resolved_loans").alias("resolved_after"),
+        "default_rate_before_pct",
+        F.col("observed_default_rate_pct").alias("default_rate_after_pct"),
+        "total_expected_loss",
+        "recommended_action",
+    )
+
+
+def portfolio_refresh_run(spark, data_dir):
+    """Store the loans, then apply the status messages and rebuild rankings, model and scorecard from that table."""
+    out = output_path(spark, data_dir, "refresh_run")
+    ingest_loans(spark, data_dir, f"{out}/ingest")
+    return refresh_portfolio(spark, f"{out}/ingest/{LOANS_TABLE}", read_table(spark, data_dir, MESSAGES), out)
+
+
 def bi_csv_exports(spark, data_dir):
     """Write the five BI files (published model) and report each file's data rows."""
     out = output_path(spark, data_dir, "bi_exports")

@@ -30,13 +30,16 @@ def status_refresh_upsert(spark, data_dir):
     return refresh_loans(spark, loans(spark, data_dir), read_table(spark, data_dir, MESSAGES), out)
 
 
-STATUS_REFRESH_UPSERT_SQL = S.with_loans(
-    f""", msgs AS (
+#: The newest status of each loan is the row of ``ranked`` with rn = 1.
+RANKED_MESSAGES_SQL = f"""msgs AS (
   SELECT loan_id, as_of, {S.status(S.nulled('LoanStatus'))} AS status FROM status_updates),
 ranked AS (
   SELECT loan_id, status, row_number() OVER (PARTITION BY loan_id ORDER BY as_of DESC,
     CASE status WHEN 'default' THEN 2 WHEN 'paid-in-full' THEN 1 ELSE 0 END DESC) AS rn
-  FROM msgs)
+  FROM msgs)"""
+
+STATUS_REFRESH_UPSERT_SQL = S.with_loans(
+    f""", {RANKED_MESSAGES_SQL}
 SELECT l.loan_id, l.borr_name, l.program, l.loan_amount, l.naics_sector, l.state, l.term_months,
   l.approval_date, COALESCE(r.status, l.status) AS status
 FROM loans l LEFT JOIN ranked r ON r.loan_id = l.loan_id AND r.rn = 1"""

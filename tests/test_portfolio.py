@@ -1,7 +1,11 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from lendscope.plans import portfolio as P
-from lendscope.plans.ingest import REJECTS_TABLE, load_csv_delivery
+from lendscope.plans.ingest import REJECTS_TABLE, ingest_loans, load_csv_delivery
+from lendscope.plans.runs import EXPORTS, refresh_portfolio
+from lendscope.plans.status import STATUS_REFRESH_UPSERT_SQL
+from lendscope.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 JOBS = [
@@ -9,6 +13,7 @@ JOBS = [
     (P.applicant_history_check, P.APPLICANT_HISTORY_CHECK_SQL),
     (P.default_timing_curves, P.DEFAULT_TIMING_CURVES_SQL),
     (P.severity_adjusted_scorecard, P.SEVERITY_ADJUSTED_SCORECARD_SQL),
+    (P.model_outcome_backtest, P.MODEL_OUTCOME_BACKTEST_SQL),
 ]
 
 
@@ -43,3 +48,20 @@ def test_csv_delivery_gets_repeatable_numbers(spark, tmp_path):
     assert sorted(reason for _, reason in rejects) == ["approval_date_missing", "approval_date_unparsed"]
     with pytest.raises(FileNotFoundError):
         load_csv_delivery(spark, str(tmp_path / "none"), str(tmp_path / "out"))
+
+
+def test_refresh_starts_from_stored_loans_and_settles(spark, sf0001, tmp_path):
+    messages = read_table(spark, sf0001, "status_updates")
+    loans, out = str(tmp_path / "ingest" / "loans"), str(tmp_path / "out")
+    with pytest.raises(AnalysisException):
+        refresh_portfolio(spark, loans, messages, out)
+    ingest_loans(spark, sf0001, str(tmp_path / "ingest"))
+    first = refresh_portfolio(spark, loans, messages, out).collect()
+    assert_same(spark.read.parquet(loans), duck(sf0001), STATUS_REFRESH_UPSERT_SQL)
+    assert sum(row.resolved_after for row in first) > sum(row.resolved_before for row in first)
+    for name in EXPORTS:
+        assert spark.read.option("header", True).csv(f"{out}/exports/{name}").count() > 0
+    again = refresh_portfolio(spark, loans, messages, out).collect()
+    assert all(row.resolved_before == row.resolved_after for row in again)
+    assert all(row.default_rate_before_pct == row.default_rate_after_pct for row in again)
+    assert {(r.naics_sector, r.state, r.resolved_after) for r in first} == {(r.naics_sector, r.state, r.resolved_after) for r in again}
