@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.shared import joined, pieces
 
 #: Encodings kept between texts; beyond that many they are computed anew.
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 250_000
 
 #: What Unicode calls white space. Python's ``split`` also parts at U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
