@@ -1,5 +1,7 @@
+import math
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -146,14 +148,48 @@ def test_archive_restores_records(spark):
     assert spark.read.parquet(f"{path}/payloads").count() == 3
 
 
-def test_model_probabilities_add_up_to_one(spark):
-    words, ngrams = [(b"a", 6), (b"b", 3), (b"", 2)], [((0, 1), 3), ((0, 0), 2), ((0, 1, 0), 2)]
-    total = 11 + 0.5 * 4
-    model = ngram_model._build(words, ngrams, total)
-    for history in ([], [b"a"], [b"b"], [b"a", b"b"]):
-        before = model.score(history)[0]
-        known = sum(10 ** (model.score([*history, word])[0] - before) for word, _ in words)
-        assert known + 0.5 * 10 ** (model.score([*history, b"new"])[0] - before) == pytest.approx(1)
+def _chances(texts, order):
+    """Reads from left to right: the probability of a word after a history, by counts of all n-grams."""
+    rows = [ngram_model.tokens(text) for text in texts]
+    counts = Counter(tuple(row[i : i + size]) for row in rows for size in range(1, order + 1) for i in range(len(row) - size + 1))
+    words = [gram[0] for gram in counts if len(gram) == 1]
+    total = sum(map(len, rows)) + 0.5 * (len(words) + 1)
+
+    def chance(history, word):
+        if not history:
+            return (counts[word,] + 0.5) / total
+        arcs = [x for x in words if counts[*history, x] >= 2]
+        if word in arcs:
+            return (counts[*history, word] - 0.5) / counts[history]
+        left = 1 - sum(chance(history, x) for x in arcs)
+        return chance(history[1:], word) * left / (1 - sum(chance(history[1:], x) for x in arcs))
+
+    return words, chance
+
+
+@pytest.mark.parametrize(("order", "common_share"), [(2, 0), (2, 2), (3, 0.05)])
+def test_scores_equal_reading_from_left_to_right(spark, order, common_share):
+    # Made-up texts of single letters.
+    choice = random.Random(5)
+    texts = [" ".join(choice.choices("abcdefgh", range(1, 9), k=choice.randint(0, 12))) for _ in range(40)]
+    words, chance = _chances(texts[:30], order)
+    for history in [(), (b"h",), (b"g", b"h")][:order]:
+        assert sum(chance(history, word) for word in words) + chance(history, b"new") == pytest.approx(1)
+    texts += ["h new h", "new"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in ngram_model.score(docs, F.col("doc_id") < 30, order=order, common_share=common_share).collect()}
+    for i, text in enumerate(texts):
+        row = ngram_model.tokens(text)
+        expected = sum(math.log10(chance(tuple(row[max(0, k - order + 1) : k]), word)) for k, word in enumerate(row))
+        assert found[i] == pytest.approx(expected)
+
+
+def test_pairs_that_occur_twice_count_in_a_large_corpus(spark):
+    # Made-up words: "left right" is two of 300,000 pairs.
+    filler = " ".join(f"w{i % 1000}" for i in range(3000))
+    rows = [(i, filler) for i in range(100)] + [(100, "left right"), (101, "left right"), (102, "left w1")]
+    found = {r.doc_id: r for r in ngram_model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()}
+    assert found[100].score > found[100].base_score + 4
 
 
 def test_scores_of_odd_texts(spark):
