@@ -203,7 +203,18 @@ def near_copies(
 
 
 def keep_first(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that have the smallest id among their near-copies, with all their columns."""
-    kept = near_copies(docs, id_column, text_column).where("doc_id = component_id").select("doc_id").distinct()
+    """The documents that have the smallest id among their near-copies, with all their columns.
+
+    Documents without an id can't be named as copies and all stay. Of rows that repeat both id and text, one stays;
+    rows of one id with different texts stay or go together.
+    """
+    named = docs.where(F.col(id_column).isNotNull())
+    kept = near_copies(named, id_column, text_column).where("doc_id = component_id").groupBy("doc_id").count().checkpoint()
     key = unused(docs, "kept_id")
-    return docs.join(kept.withColumnRenamed("doc_id", key), F.col(id_column) == F.col(key), "left_semi")
+
+    def chosen(ids: DataFrame) -> DataFrame:
+        return named.join(ids.select(F.col("doc_id").alias(key)), F.col(id_column) == F.col(key), "left_semi")
+
+    found = chosen(kept.where("count = 1")).union(docs.where(F.col(id_column).isNull()))
+    repeated = kept.where("count > 1")
+    return found if repeated.isEmpty() else found.union(chosen(repeated).dropDuplicates([id_column, text_column]))

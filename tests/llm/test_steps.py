@@ -75,6 +75,13 @@ def test_links_connect_what_all_pairs_connect(spark, root_rows):
     assert {i: found.get(i, i) for i in range(len(codes))} == _groups(codes, 4)
 
 
+def test_first_copies_of_rows_without_or_with_repeated_ids(spark):
+    # Made-up texts.
+    rows = [(None, "one of a kind"), (None, "same words here"), (1, "same words here"), (2, "same words here"), (3, "told twice"), (3, "told twice")]
+    found = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, "one of a kind"), (0, "same words here"), (1, "same words here"), (3, "told twice")]
+
+
 def test_ties_of_large_leaves(monkeypatch):
     monkeypatch.setattr(simhash, "LEAF", 8)
     chance = np.random.default_rng(4)
