@@ -24,7 +24,7 @@ from lendscope.llm.shared import pieces, unused
 #: Labelled texts of each language that training uses, about.
 SAMPLE_TEXTS = 1500
 
-#: A text is rejected if this share of known texts, at most, gives its own language so low a probability.
+#: A text is rejected if at most this share of known texts has so low a probability for its likeliest language.
 REJECTED_SHARE = 0.001
 
 UNKNOWN = "und"
@@ -138,8 +138,7 @@ def train(
     sharpness = min(
         np.geomspace(0.05, 20, 60), key=lambda s: -np.log(_softmax(scores * s)[np.arange(len(truth)), truth] + 1e-12).mean()
     )
-    right = _softmax(scores * sharpness)[np.arange(len(truth)), truth]
-    least = min(0.5, float(np.quantile(right, REJECTED_SHARE)))
+    least = min(0.5, float(np.quantile(_softmax(scores * sharpness).max(1), REJECTED_SHARE)))
     return LanguageModel(languages, (weights * sharpness).astype(np.float32), offset * sharpness, least)
 
 

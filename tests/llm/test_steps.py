@@ -145,6 +145,18 @@ def test_languages(spark):
     assert language.train(docs.limit(0)).predict("wh") == ("und", 0.0)
 
 
+def test_wrong_labels_leave_the_threshold_above_chance(spark):
+    # Made-up words of four invented languages; one text in fifty has a wrong label on purpose.
+    chance = random.Random(4)
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst"}
+    rows = [
+        (" ".join("".join(chance.choices(known, k=4)) for _ in range(12)), "aa" if i % 50 == 0 else lang)
+        for lang, known in letters.items()
+        for i in range(200)
+    ]
+    assert language.train(spark.createDataFrame(rows, "text string, lang string")).least > 1 / len(letters)
+
+
 def test_archive_restores_records(spark):
     page = "<p>" + "é" * 60
     pages = [(1, "http://a/\r\nX: y", "short"), (2, None, "short"), (3, "http://b/", page), (4, "http://c/", page), (5, "http://d/", None)]
