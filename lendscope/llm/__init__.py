@@ -12,6 +12,9 @@ Each module holds one step as functions over DataFrames or columns:
 * ``lines``            - removal of repeated lines
 * ``web_archive``      - web records with each payload stored once
 * ``ngram_model``      - log-probability of texts under an n-gram model
+* ``vector_codes``     - short codes for vectors, by codebooks for their parts
+* ``token_alignment``  - how the tokens of two tokenizers correspond
+* ``secret_scan``      - passwords, keys and other random-looking strings
 * ``jobs``             - runs of these steps over the tables of a folder
 
 Steps leave every other column of their input alone and never need the whole

@@ -12,17 +12,24 @@ from lendscope.llm import (
     language,
     lines,
     ngram_model,
+    secret_scan,
     simhash,
+    token_alignment,
     token_files,
+    vector_codes,
     vectors,
     web_archive,
     word_bpe,
 )
-from lendscope.sources.tables import read_table
+from lendscope.llm.shared import stored
+from lendscope.sources.tables import broadcast_if_small, read_table
 
 #: The id that ends each document in token files.
 END_ID = 2
 
+#: Labels whose errors joins may hold in every task; more are joined by a shuffle.
+BROADCAST_LABELS = 200_000
+
 
 def _tokenizer(name: str, folder: str | None) -> str:
     return word_bpe.tokenizer_text(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
@@ -108,3 +115,42 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _share("doc_id", 5) == 1
     found = ngram_model.score(read_table(spark, data_dir, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-part code for every vector, its error, and the error of all vectors of its label."""
+    codes, books = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    codes = stored(codes.select("vec_id", "code", "error", "label"), "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(broadcast_if_small(errors, BROADCAST_LABELS), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.array_join(F.transform("code", lambda x: F.lpad(F.hex(x), 2, "0")), "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how usual its token pairs are in all documents."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = token_alignment.piece_model(os.path.join(folder, "piece_bpe_32k.model"))
+    found = token_alignment.align(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir), pieces)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, a digest of their places, and all places."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda x: x["kind"] == kind)).cast("long")
+
+    return secret_scan.find(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed("known"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
