@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,5 +39,11 @@ def pieces(batches: Iterator, rows: int = 256) -> Iterator:
             yield batch.slice(start, rows)
 
 
+def drop_older_half(memo: dict) -> None:
+    """Remove the entries that were added first."""
+    for key in list(islice(memo, len(memo) // 2)):
+        del memo[key]
+
+
 def joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], kind)

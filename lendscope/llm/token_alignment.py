@@ -20,10 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from lendscope.llm.shared import pieces, stored, unused
+from lendscope.llm.shared import drop_older_half, pieces, stored, unused
 from lendscope.llm.token_files import ByteEncoder
 from lendscope.llm.word_bpe import byte_symbols
 
@@ -36,12 +38,15 @@ LARGE_GROUP = 256
 #: Texts that are aligned together.
 TEXTS = 64
 
+#: Encodings that the byte-level encoder keeps between texts. Beyond that, the older half goes.
+MEMO_ENTRIES = 200_000
+
 #: Vocabularies have fewer ids than this. A pair of ids is one number: the first id times this, plus the second.
 IDS = 1 << 20
 
 _RESULT = pa.struct(
     [(name, pa.int64()) for name in ("n_a", "n_b", "n_groups", "n_links")]
-    + [("groups_sha256", pa.string()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]
+    + [("groups_sha256", pa.string()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))]
 )
 
 
@@ -110,6 +115,8 @@ class Aligner:
         """For each text the fields of ``_RESULT``, or None if the two tokenizers don't give its bytes back."""
         found: list[dict | None] = [None] * len(texts)
         ids_a, ids_b, cuts_a, cuts_b, rows = [], [], [], [], []
+        if len(self.bytes) > MEMO_ENTRIES:
+            drop_older_half(self.bytes)
         for row, (text, b) in enumerate(zip(texts, self.pieces.encode(texts, num_threads=1))):
             if not text:
                 continue
@@ -161,7 +168,7 @@ class Aligner:
             keys.append((((text_of_group[group] * IDS + x) * IDS)[:, None] + y).ravel())
             times.append(np.outer(n_x, n_y).ravel())
         keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-        times = np.bincount(place, np.concatenate(times), len(keys)).astype(np.int64)
+        times = np.bincount(place, np.concatenate(times), len(keys)).astype(np.int32)
         ends = np.searchsorted(keys, np.arange(len(n_a) + 1) * IDS**2)
         keys %= IDS**2
 
@@ -187,19 +194,18 @@ def piece_model(path: str) -> bytes:
         return file.read()
 
 
-def groups(text: Column, byte_spec: str, piece_model: bytes) -> Column:
-    """A struct of what ``align`` says of each text by itself, and the distinct linked ``pairs`` with their ``times``."""
-    shared = SparkSession.active().sparkContext.broadcast((byte_spec, piece_model))
-    kinds = ", ".join(f"{field.name} {'string' if field.name == 'groups_sha256' else 'array<long>' if pa.types.is_list(field.type) else 'long'}" for field in _RESULT)
+def _found(rows: DataFrame, byte_spec: str, piece_model: bytes) -> DataFrame:
+    """``row`` and the fields of ``_RESULT`` for each ``row`` and ``text``."""
+    shared = rows.sparkSession.sparkContext.broadcast((byte_spec, piece_model))
 
-    @F.arrow_udf(kinds)
-    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-        for batch in batches:
-            parts = [pa.array([x or _NOTHING for x in aligner.align([text or "" for text in part.to_pylist()])], _RESULT) for part in pieces([batch], TEXTS)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], _RESULT)
+        for batch in pieces(batches, TEXTS):
+            found = [x or _NOTHING for x in aligner.align([text or "" for text in batch.column(1).to_pylist()])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *pa.array(found, _RESULT).flatten()], ["row", *_NOTHING])
 
-    return found(text)
+    fields = [StructField("row", rows.schema["row"].dataType), *(StructField(x.name, from_arrow_type(x.type)) for x in _RESULT)]
+    return rows.mapInArrow(groups, StructType(fields))
 
 
 def align(docs: DataFrame, byte_spec: str, piece_model: bytes, text_column: str = "text") -> DataFrame:
@@ -215,13 +221,13 @@ def align(docs: DataFrame, byte_spec: str, piece_model: bytes, text_column: str
     Columns of the same names in ``docs`` are replaced.
     """
     new = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-    found, row = unused(docs, "found"), unused(docs, "row")
     rest = [name for name in docs.columns if name.lower() not in (text_column.lower(), "n_best", "count_sum", *new)]
-    texts = docs.select(*rest, groups(F.col(text_column), byte_spec, piece_model).alias(found), F.monotonically_increasing_id().alias(row))
-    texts = stored(texts, "token-groups")
+    number = unused(docs, "number")
+    rows = docs.select(F.struct(*rest, F.monotonically_increasing_id().alias(number)).alias("row"), F.col(text_column).alias("text"))
+    texts = stored(_found(rows, byte_spec, piece_model), "token-groups")
 
-    links = texts.select(F.col(row).alias("row"), F.explode(F.arrays_zip(f"{found}.pairs", f"{found}.times")).alias("x"))
-    links = links.select("row", F.col("x.pairs").alias("pair"), F.col("x.times").alias("times"))
+    links = texts.select(F.col(f"row.{number}").alias("text"), F.explode(F.arrays_zip("pairs", "times")).alias("x"))
+    links = links.select("text", F.col("x.pairs").alias("pair"), "x.times")
     counts = stored(links.groupBy("pair").agg(F.count("*").alias("n")).withColumn("a", F.floor(F.col("pair") / IDS)), "token-pairs")
     most = counts.groupBy("a").agg(F.max("n").alias("most"))  # one row for each id of the first vocabulary
     usual = counts.join(F.broadcast(most), "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -231,13 +237,12 @@ def align(docs: DataFrame, byte_spec: str, piece_model: bytes, text_column: str
 
     def sums(known: DataFrame) -> DataFrame:
         best = F.sum(F.when(F.col("best"), F.col("times")).otherwise(0))
-        return known.groupBy("row").agg(best.alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum"))
+        return known.groupBy("text").agg(best.alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum"))
 
     parts = sums(links.join(common, "pair"))
     if not rare.isEmpty():
         parts = parts.union(sums(links.join(common, "pair", "left_anti").join(rare, "pair")))
-    parts = parts.groupBy(F.col("row").alias("of_row")).agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return texts.join(parts, F.col(row) == F.col("of_row"), "left").select(
-        *rest, *[f"{found}.{name}" for name in new], *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")]
+    parts = parts.groupBy("text").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return texts.join(parts, F.col(f"row.{number}") == F.col("text"), "left").select(
+        *[f"row.{name}" for name in rest], *new, *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")]
     )
-
