@@ -43,13 +43,12 @@ def _share(id_column: str, parts: int) -> Column:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of both tell whether another run agrees."""
     spec = _tokenizer("word_bpe_49k.json", tokenizer_dir)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", word_bpe.encode(F.col("text"), spec).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", word_bpe.decode(F.col("ids"), spec).alias("decoded"))
-    return decoded.select(
+    found = read_table(spark, data_dir, "documents").select("doc_id", word_bpe.encode_and_decode(F.col("text"), spec).alias("found"))
+    return found.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 

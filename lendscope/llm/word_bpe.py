@@ -31,10 +31,10 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.shared import joined, pieces
+from lendscope.llm.shared import drop_older_half, joined, pieces
 
-#: Encodings kept between texts; beyond that many they are computed anew.
-MEMO_ENTRIES = 250_000
+#: Encodings kept between texts. Beyond that many, the older half goes.
+MEMO_ENTRIES = 700_000
 
 #: What Unicode calls white space. Python's ``split`` also parts at U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -52,7 +52,7 @@ def byte_symbols() -> list[str]:
 
 
 class WordEncoder:
-    """Encodes and decodes texts by one tokenizer file, given as its JSON text."""
+    """Encodes texts by one tokenizer file, given as its JSON text."""
 
     def __init__(self, spec: str):
         parts = json.loads(spec)
@@ -75,16 +75,14 @@ class WordEncoder:
         self.longest = max(self.length.values())
         self.length[-1] = 0
         self.symbols = dict(enumerate(byte_symbols()))
-        strings = {token: text for text, token in [*self.vocabulary.items(), *self.special.items()]}
-        self.ids, self.texts = pa.array(strings, pa.int32()), pa.array(strings.values(), pa.string())
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.standing = {text: token for text, token in self.vocabulary.items() if self._stands(token)}
         self.beside: dict[tuple[int, int], bool] = {}
         self.memo: dict[str, bytes] = {}
-        self._forget()
+        self._add_special()
 
-    def _forget(self) -> None:
-        self.memo = {text: np.int32(token).tobytes() for text, token in self.special.items()}
+    def _add_special(self) -> None:
+        self.memo.update((text, np.int32(token).tobytes()) for text, token in self.special.items())
 
     def _apart(self, left: int, right: int, limit: float = inf) -> bool:
         """Whether merging leaves a border between two tokens, looking at merges earlier than ``limit``.
@@ -197,12 +195,23 @@ class WordEncoder:
         distinct = {chunk for chunks in split for chunk in chunks}
         new = distinct.difference(self.memo)
         if new and len(self.memo) + len(new) > MEMO_ENTRIES:
-            self._forget()
+            drop_older_half(self.memo)
+            self._add_special()
             self.beside.clear()
             new = distinct.difference(self.memo)
         self._learn(new)
         return [np.frombuffer(b"".join(map(self.memo.__getitem__, chunks)), np.int32) for chunks in split]
 
+
+class WordDecoder:
+    """The token strings of a tokenizer file, given as its JSON text; all that decoding needs."""
+
+    def __init__(self, spec: str):
+        parts = json.loads(spec)
+        strings = {token: text for text, token in parts["model"]["vocab"].items()}
+        strings |= {token["id"]: token["content"] for token in parts["added_tokens"]}
+        self.ids, self.texts = pa.array(strings, pa.int32()), pa.array(strings.values(), pa.string())
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Tokens joined by spaces, as files without a decoder give them; nulls and unknown ids are left out."""
         ends = ids.offsets.to_numpy()
@@ -217,12 +226,23 @@ def _encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
+@lru_cache(maxsize=1)
+def _decoder(spec: str) -> WordDecoder:
+    return WordDecoder(spec)
+
+
 def tokenizer_text(path: str) -> str:
     """The tokenizer file; read where the job starts, since executors may not see that folder."""
     with open(path, encoding="utf-8") as file:
         return file.read()
 
 
+def _ids(encoder: WordEncoder, texts: pa.Array) -> pa.ListArray:
+    found = encoder.encode([x or "" for x in texts.to_pylist()])
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+
+
 def encode(text: Column, spec: str) -> Column:
     """Token ids of a text column as ``array<int>``. A null text counts as empty and gives no ids."""
     shared = SparkSession.active().sparkContext.broadcast(spec)
@@ -231,12 +251,7 @@ def encode(text: Column, spec: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            parts = []
-            for texts in pieces([batch]):
-                found = encoder.encode([x or "" for x in texts.to_pylist()])
-                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))))
-            yield joined(parts, pa.list_(pa.int32()))
+            yield joined([_ids(encoder, texts) for texts in pieces([batch])], pa.list_(pa.int32()))
 
     return ids(text)
 
@@ -247,8 +262,26 @@ def decode(ids: Column, spec: str) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(shared.value)
+        decoder = _decoder(shared.value)
         for batch in batches:
-            yield joined([encoder.decode(rows) for rows in pieces([batch])], pa.string())
+            yield joined([decoder.decode(rows) for rows in pieces([batch])], pa.string())
 
     return text(ids)
+
+
+def encode_and_decode(text: Column, spec: str) -> Column:
+    """A struct of the ``ids`` of a text and the text ``decoded`` from them, as ``encode`` and ``decode`` give them.
+
+    Both are done by one Python process, which needs less memory than one for each.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(spec)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(shared.value), _decoder(shared.value)
+        for batch in batches:
+            ids = [_ids(encoder, texts) for texts in pieces([batch])]
+            decoded = joined([decoder.decode(x) for x in ids], pa.string())
+            yield pa.StructArray.from_arrays([joined(ids, pa.list_(pa.int32())), decoded], ["ids", "decoded"])
+
+    return both(text)

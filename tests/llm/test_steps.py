@@ -31,6 +31,17 @@ def test_bpe_equals_the_library(docs):
     for row in rows.collect():
         ids = library.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids
         assert row.found == ids and row.text == library.decode(ids, skip_special_tokens=False)
+    both = docs.select("doc_id", word_bpe.encode_and_decode(F.col("text"), spec).alias("both")).select("doc_id", "both.*")
+    assert sorted(map(tuple, both.collect())) == sorted((row.doc_id, row.found, row.text) for row in rows.collect())
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    spec, library = _tokenizer("word_bpe_49k.json")
+    monkeypatch.setattr(word_bpe, "MEMO_ENTRIES", 40)
+    encoder, chance = word_bpe.WordEncoder(spec), random.Random(2)
+    for _ in range(60):
+        text = " ".join("".join(chance.choices("aeiourst!", k=chance.randint(1, 5))) for _ in range(12)) + " <|endoftext|>"
+        assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_give_ids_and_places_back(spark, docs):
