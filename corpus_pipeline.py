@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import decontamination, language, lines, simhash, word_bpe
-from lendscope.llm.shared import stored
+from lendscope.llm.shared import stored, unused
 from lendscope.sources.tables import read_table
 
 
@@ -37,10 +37,11 @@ def clean_of_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ``ids`` of each text and the ``decoded`` text that they stand for."""
+    """Add the token ``ids`` of each text and the ``decoded`` text that they stand for, in place of columns so named."""
     spec = word_bpe.tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    with_ids = docs.withColumn("ids", word_bpe.encode(F.col("text"), spec))
-    return with_ids.withColumn("decoded", word_bpe.decode(F.col("ids"), spec))
+    found = unused(docs, "found")
+    both = docs.withColumn(found, word_bpe.encode_and_decode(F.col("text"), spec))
+    return both.withColumns({name: F.col(found)[name] for name in ("ids", "decoded")}).drop(found)
 
 
 STAGES = [
