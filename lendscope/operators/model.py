@@ -8,9 +8,7 @@ counts, the coefficients) reach the driver.
   in code-point order, none dropped; an unseen level encodes as all zeros.
 * Scaling: mean and population standard deviation over all loans (0 -> 1).
 * Split: within each class, lines ordered by MD5 of ``'<seed>:<loan_id>'``;
-  the first round(0.2 x class size) are holdout. Computed exactly without a
-  global sort: counts per (class, 12-bit hash prefix) locate the one prefix
-  bucket per class that straddles the cut, and only that bucket is ranked.
+  the first round(0.2 x class size) are holdout (``selection.choose_first``).
 * Fit: L2 logistic regression with balanced class weights, solved by
   MLlib. sum_i w_i logloss_i + |beta|^2 / (2C) equals MLlib's objective
   times sum(w) when ``regParam = 1 / (C x sum(w))`` and standardisation is off.
@@ -18,22 +16,27 @@ counts, the coefficients) reach the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.functions import cleansing as C
 from lendscope.functions.scoring import (
     INTERCEPT,
     SECTOR_PREFIX,
     STATE_PREFIX,
     ModelParams,
 )
-from lendscope.operators.selection import choose_by_position
-from lendscope.sources.tables import bounded_rows
+from lendscope.operators.selection import choose_first, first_shift
+from lendscope.session import ensure_checkpoint_dir
+from lendscope.sources.tables import bounded_rows, broadcast_if_small
 
 NUMERIC = ["loan_amount", "term_months"]
-SPLIT_BUCKET_HEX = 3  # 16^3 = 4096 hash-prefix buckets per class
+SPLIT_BITS = 60
+MAX_LEVELS = 1_000_000
+SPLIT_SPAN = (0, (1 << SPLIT_BITS) - 1)
 
 
 # ---------------------------------------------------------------- vocabulary
@@ -116,95 +119,97 @@ def collect_scaling(stats: DataFrame) -> Scaling:
     return Scaling({r["feature"]: r["center"] for r in rows}, {r["feature"]: r["spread"] for r in rows})
 
 
+@dataclass(frozen=True)
+class TrainingProfile:
+    """What training needs to know of the loans before it starts."""
+
+    vocab: "Vocabulary"
+    scaling: Scaling
+    #: Closed loans by class and by the first bits of the digest that orders the split.
+    prefixes: dict[object, dict[int, int]]
+
+
+def training_profile(loans: DataFrame, seed: int = 42) -> TrainingProfile:
+    """Levels, scaling and class sizes by one pass over the loans."""
+    prefix = F.shiftright(split_order(seed)[1], first_shift(*SPLIT_SPAN))
+    target = F.when(C.is_resolved(F.col("status")), C.is_default(F.col("status")).cast("int"))
+    rows = loans.select("naics_sector", "state", target.alias("target"), prefix.alias("prefix"), *NUMERIC)
+    levels = ["naics_sector", "state", "target", "prefix"]
+    moments = [x for f in NUMERIC for x in (F.avg(f).alias(f"{f}_center"), F.stddev_pop(f).alias(f"{f}_spread"))]
+    found = bounded_rows(
+        rows.groupingSets([["naics_sector"], ["state"], ["target", "prefix"], []], *levels).agg(
+            F.grouping_id(*levels).alias("grouping"), F.count("*").alias("n"), *moments
+        ),
+        MAX_LEVELS,
+        "levels of the loans",
+    )
+    # One bit a column, set if it isn't grouped by.
+    by = {g: [row for row in found if row["grouping"] == g] for g in (0b0111, 0b1011, 0b1100, 0b1111)}
+    whole = by[0b1111][0]
+    prefixes: dict[object, dict[int, int]] = {}
+    for row in by[0b1100]:
+        if row["target"] is not None:
+            prefixes.setdefault(row["target"], {})[row["prefix"]] = row["n"]
+    return TrainingProfile(
+        Vocabulary(*(sorted((row[name] for row in by[g]), key=_code_point_key) for name, g in (("naics_sector", 0b0111), ("state", 0b1011)))),
+        Scaling({f: whole[f"{f}_center"] for f in NUMERIC}, {f: whole[f"{f}_spread"] or 1.0 for f in NUMERIC}),
+        prefixes,
+    )
+
+
 # ------------------------------------------------------------------ features
 
 def feature_array(vocab: Vocabulary, scaling: Scaling) -> Column:
     """Scaled amount and term, then one indicator per vocabulary level."""
-    def index_map(codes: list[str], start: int) -> Column:
-        pairs = [x for i, c in enumerate(codes) for x in (F.lit(c), F.lit(start + i))]
-        return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
+    def indicators(codes: list[str], value: Column) -> Column:
+        """A 1 at the place of ``value`` among ``codes``, else zeros."""
+        if not codes:
+            return F.array().cast("array<double>")
+        place = F.try_element_at(F.create_map(*[x for i, c in enumerate(codes) for x in (F.lit(c), F.lit(i))]), value)
+        one = F.concat(F.array_repeat(F.lit(0.0), place), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), len(codes) - 1 - place))
+        return F.coalesce(one, F.array_repeat(F.lit(0.0), len(codes)))
 
-    sector_pos = F.try_element_at(index_map(vocab.sectors, 2), F.col("naics_sector"))
-    state_pos = F.try_element_at(index_map(vocab.states, 2 + len(vocab.sectors)), F.col("state"))
     numeric = [
         ((F.col(f) - F.lit(float(scaling.center[f]))) / F.lit(float(scaling.spread[f]))).cast("double")
         for f in NUMERIC
     ]
-    if vocab.size == 0:
-        return F.array(*numeric)
-    indicators = F.transform(
-        F.sequence(F.lit(2), F.lit(1 + vocab.size)),
-        lambda i: F.when((i == sector_pos) | (i == state_pos), F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
-    return F.concat(F.array(*numeric), indicators)
+    return F.concat(F.array(*numeric), indicators(vocab.sectors, F.col("naics_sector")), indicators(vocab.states, F.col("state")))
+
+
+def with_feature_vectors(loans: DataFrame, vocab: Vocabulary, scaling: Scaling) -> DataFrame:
+    """``loans`` plus ``features``: the values of ``feature_array`` as a sparse vector."""
+    from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+
+    kinds = ["naics_sector", "state"]
+    indexes, indicators = ([f"_{kind}_{what}" for kind in kinds] for what in ("index", "indicators"))
+    scaled = {f"_{f}": (F.col(f) - F.lit(float(scaling.center[f]))) / F.lit(float(scaling.spread[f])) for f in NUMERIC}
+    indexed = loans.withColumns(scaled)
+    for levels, kind, index in zip((vocab.sectors, vocab.states), kinds, indexes):
+        indexed = StringIndexerModel.from_labels(levels, kind, index, handleInvalid="keep").transform(indexed)
+    # The level that is dropped stands for unseen codes. Its place comes from the indexer's metadata, not from the rows.
+    encoded = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True).fit(indexed).transform(indexed)
+    assembled = VectorAssembler(inputCols=[*scaled, *indicators], outputCol="features").transform(encoded)
+    return assembled.drop(*scaled, *indexes, *indicators)
 
 
 # --------------------------------------------------------------------- split
 
-def stratified_split(labelled: DataFrame, seed: int = 42, holdout_share: float = 0.2,
-                     key: str = "loan_id", label: str = "target") -> DataFrame:
-    """``labelled`` plus a boolean ``holdout``, exact per class and partition-independent.
-
-    No step sorts more than one hash bucket's distinct keys, and no task
-    holds all lines of one key, however many lines share it:
-
-    1. Counts per (class, 12-bit hash prefix) settle every bucket that lies
-       wholly before or after the class's cut (a bounded broadcast table).
-    2. In the one straddling bucket per class, lines collapse to distinct
-       (hash, key) groups by partial aggregation, and a running count over
-       the groups settles every key but at most one per class.
-    3. That key's lines are interchangeable; its holdout share is taken by
-       position within its checkpointed partitions (per-partition counts and
-       offsets), so even a key holding a third of all lines is split by many
-       tasks.
-    """
-    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    df = labelled.withColumn("_h", h).withColumn(
-        "_b", F.conv(F.substring("_h", 1, SPLIT_BUCKET_HEX), 16, 10).cast("int")
-    )
-    from lendscope.session import ensure_checkpoint_dir
+def split_order(seed: int, key: str = "loan_id") -> tuple[Column, Column]:
+    """The digest that orders lines for the split, and its first 60 bits as a number."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return digest, F.conv(F.substring(digest, 1, SPLIT_BITS // 4), 16, 10).cast("long")
 
-    ensure_checkpoint_dir(labelled.sparkSession)
-    counts = df.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    by_class = Window.partitionBy(label)
-    before = F.coalesce(
-        F.sum("_n").over(by_class.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    take = F.floor(F.sum("_n").over(by_class) * holdout_share + 0.5)
-    # At most 2 classes x 4096 buckets: stored once, then a bounded broadcast.
-    plan = counts.select(label, "_b", "_n", before.alias("_before"), take.alias("_take")).checkpoint(eager=True)
-    df = df.join(F.broadcast(plan), [label, "_b"])
-    inside = F.col("_before") + F.col("_n") <= F.col("_take")
-    outside = F.col("_before") >= F.col("_take")
-    settled = df.where(inside | outside).withColumn("holdout", inside)
-
-    # The straddling bucket (one per class, about 1/4096 of the lines) is
-    # stored once, so the key-level steps below never re-read the input.
-    straddling = (
-        df.where(~inside & ~outside)
-        .withColumn("_rem", F.col("_take") - F.col("_before"))
-        .checkpoint(eager=True)
-    )
-    keys = straddling.groupBy(label, "_h", key, "_rem").agg(F.count(F.lit(1)).alias("_kn"))
-    key_before = F.coalesce(
-        F.sum("_kn").over(by_class.orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    keys = keys.withColumn(
-        "_k", F.least(F.greatest(F.col("_rem") - key_before, F.lit(0)), F.col("_kn"))
-    ).select(label, "_h", key, "_k", "_kn")
-    lines = straddling.join(keys, [label, "_h", key])
-    whole = lines.where((F.col("_k") == 0) | (F.col("_k") == F.col("_kn"))).withColumn(
-        "holdout", F.col("_k") > 0
-    )
-    partial = choose_by_position(
-        lines.where((F.col("_k") > 0) & (F.col("_k") < F.col("_kn"))), F.col("_k"), [label], "holdout"
-    )
 
-    helper = ["_h", "_b", "_n", "_before", "_take", "_rem", "_k", "_kn"]
-    return (
-        settled.drop(*helper)
-        .unionByName(whole.drop(*helper))
-        .unionByName(partial.drop(*helper))
+def stratified_split(labelled: DataFrame, seed: int = 42, holdout_share: float = 0.2, key: str = "loan_id",
+                     label: str = "target", counts: dict[object, dict[int, int]] | None = None) -> DataFrame:
+    """``labelled`` plus a boolean ``holdout``, exact per class and independent of partitions.
+
+    ``counts``, if known already, are the lines by class and by the first bits of their digest.
+    """
+    digest, value = split_order(seed, key)
+    return choose_first(
+        labelled, value, [digest, F.col(key)], lambda size: math.floor(size * holdout_share + 0.5), "holdout",
+        group=label, span=SPLIT_SPAN, counts=counts,
     )
 
 
@@ -237,28 +242,27 @@ class FittedModel:
 
 
 def fit_logistic(train: DataFrame, weights: dict[int, float], vocab: Vocabulary, scaling: Scaling,
-                 C: float = 1.0, max_iter: int = 1000, tol: float = 1e-10,
+                 c: float = 1.0, max_iter: int = 1000, tol: float = 1e-10,
                  sum_weights: float | None = None) -> FittedModel:
-    """Weighted L2 logistic regression on ``train`` (features, target).
+    """Weighted L2 logistic regression on ``train`` (a ``features`` vector and ``target``).
 
     ``tol=1e-10`` keeps every coefficient within 1e-3 relative of the exact
     optimum; L-BFGS reaches it in a few dozen passes over the data.
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
 
     w = F.lit(0.0)
     for cls, wt in weights.items():
         w = F.when(F.col("target") == cls, F.lit(float(wt))).otherwise(w)
     data = train.select(
-        array_to_vector("features").alias("fv"),
+        F.col("features").alias("fv"),
         F.col("target").cast("double").alias("label"),
         w.alias("w"),
     )
     sum_w = sum_weights if sum_weights is not None else data.agg(F.sum("w")).first()[0]
     lr = LogisticRegression(
         featuresCol="fv", labelCol="label", weightCol="w", family="binomial",
-        regParam=1.0 / (C * sum_w), elasticNetParam=0.0, standardization=False,
+        regParam=1.0 / (c * sum_w), elasticNetParam=0.0, standardization=False,
         fitIntercept=True, maxIter=max_iter, tol=tol,
     )
     model = lr.fit(data)
@@ -267,14 +271,24 @@ def fit_logistic(train: DataFrame, weights: dict[int, float], vocab: Vocabulary,
 
 # ---------------------------------------------------------------- evaluation
 
-def classification_metrics(scored: DataFrame, cutoff: float = 0.5, pd_col: str = "predicted_pd",
-                           label: str = "target") -> DataFrame:
-    """tp, fp, fn, tn and accuracy, precision, recall, F1 of ``pd > cutoff``."""
-    pred = F.col(pd_col) > cutoff
-    y = F.col(label) == 1
-    c = scored.agg(
-        F.count_if(pred & y).alias("tp"), F.count_if(pred & ~y).alias("fp"),
-        F.count_if(~pred & y).alias("fn"), F.count_if(~pred & ~y).alias("tn"),
+def outcomes_by_pd(scored: DataFrame, pd_col: str = "predicted_pd", label: str = "target") -> DataFrame:
+    """``pd``, ``defaults`` and ``repaid``: the lines of each distinct PD, stored, since all metrics follow from them."""
+    ensure_checkpoint_dir(scored.sparkSession)
+    pd, y = F.col(pd_col).cast("double"), F.col(label)
+    counts = scored.groupBy(pd.alias("pd")).agg(F.count_if(y == 1).alias("defaults"), F.count_if(y == 0).alias("repaid"))
+    return counts.repartitionByRange("pd").withColumn("part", F.spark_partition_id()).checkpoint()
+
+
+def classification_metrics(outcomes: DataFrame, cutoff: float = 0.5) -> DataFrame:
+    """tp, fp, fn, tn and accuracy, precision, recall, F1 of ``pd > cutoff``, from ``outcomes_by_pd``."""
+    pred = F.col("pd") > cutoff
+
+    def lines(outcome: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(outcome))), F.lit(0))
+
+    c = outcomes.agg(
+        lines("defaults", pred).alias("tp"), lines("repaid", pred).alias("fp"),
+        lines("defaults", ~pred).alias("fn"), lines("repaid", ~pred).alias("tn"),
     )
 
     def ratio(num: Column, den: Column) -> Column:
@@ -293,37 +307,24 @@ def classification_metrics(scored: DataFrame, cutoff: float = 0.5, pd_col: str =
     )
 
 
-def roc_auc_value(scored: DataFrame, pd_col: str = "predicted_pd", label: str = "target") -> float | None:
-    """Exact area under the ROC curve (ties count half), or None without both classes.
+def roc_auc(outcomes: DataFrame) -> DataFrame:
+    """One row: positives, negatives, roc_auc (null without both classes), from ``outcomes_by_pd``.
 
-    MLlib's binary evaluator with ``numBins=0`` sorts scores in a distributed
-    way and integrates the un-binned curve, which equals the pairwise share.
+    The area is the share of pairs in which the default has the higher PD; ties count half. Repaid lines of lower
+    PD are summed within each range of PDs and over the ranges before it, so no task sees all PDs.
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    from lendscope.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(scored.sparkSession)
-    # The evaluator runs several jobs; materialise the two columns it reads once.
-    data = scored.select(
-        F.col(pd_col).cast("double").alias("_score"), F.col(label).cast("double").alias("_label")
-    ).checkpoint(eager=True)
-    counts = data.agg(F.count_if(F.col("_label") == 1).alias("p"), F.count_if(F.col("_label") == 0).alias("n")).first()
-    if not counts["p"] or not counts["n"]:
-        return None
-    ev = BinaryClassificationEvaluator(
-        rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC", numBins=0
-    )
-    return float(ev.evaluate(data))
-
-
-def roc_auc(scored: DataFrame, pd_col: str = "predicted_pd", label: str = "target") -> DataFrame:
-    """One row: positives, negatives, roc_auc (null without both classes)."""
-    counts = scored.agg(
-        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
+    of_part = outcomes.groupBy("part").agg(F.sum("repaid").alias("repaid_of_part"))
+    before = F.coalesce(F.sum("repaid_of_part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = broadcast_if_small(of_part.select("part", before.alias("in_lower_parts")), MAX_LEVELS)
+    lower = F.coalesce(F.sum("repaid").over(Window.partitionBy("part").orderBy("pd").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    won = F.col("defaults") * (F.col("in_lower_parts") + F.col("lower") + F.col("repaid") / 2)
+    total = outcomes.withColumn("lower", lower).join(parts, "part").agg(
+        F.coalesce(F.sum("defaults"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("repaid"), F.lit(0)).alias("negatives"),
+        F.sum(won).alias("won"),
     )
-    auc = roc_auc_value(scored, pd_col, label)
-    return counts.select("positives", "negatives", F.lit(auc).cast("double").alias("roc_auc"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return total.select("positives", "negatives", F.when(pairs > 0, F.col("won") / pairs).alias("roc_auc"))
 
 
 # ------------------------------------------------------------ interpretation

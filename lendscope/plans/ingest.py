@@ -17,7 +17,7 @@ from lendscope.operators import ingest as I
 from lendscope.plans import sqltext as S
 from lendscope.session import output_path
 from lendscope.sources.extract import head_sample, number_lines, scan_extract, scan_unnumbered_csv
-from lendscope.sources.tables import read_table, replace_table
+from lendscope.sources.tables import read_stored, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -144,7 +144,7 @@ def loan_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the loans as a named, replaceable table and read it back."""
     path = output_path(spark, data_dir, "tables", LOANS_TABLE)
     replace_table(loans(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return read_stored(spark, path)
 
 
 LOAN_TABLE_REPLACE_SQL = S.LOANS_SQL

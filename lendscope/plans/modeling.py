@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +16,11 @@ from lendscope.plans.scoring import MODEL_TABLE, published_model
 from lendscope.session import output_path
 from lendscope.sources import model_document as D
 from lendscope.sources.exports import write_csv_export, write_json_object
-from lendscope.sources.tables import bounded_rows, read_table, replace_table
+from lendscope.sources.tables import read_table, replace_table
 
 SEED = 42
 HOLDOUT_SHARE = 0.2
+TRAINING_COLUMNS = ["loan_id", "loan_amount", "naics_sector", "state", "term_months", "status"]
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 
 
@@ -115,12 +116,12 @@ def _published_holdout(spark, data_dir) -> DataFrame:
 
 def classification_metrics(spark, data_dir):
     """Holdout confusion counts, accuracy, precision, recall and F1 of the published model."""
-    return M.classification_metrics(_published_holdout(spark, data_dir))
+    return M.classification_metrics(M.outcomes_by_pd(_published_holdout(spark, data_dir)))
 
 
 def roc_auc(spark, data_dir):
     """Exact holdout ROC AUC of the published model (ties count half)."""
-    return M.roc_auc(_published_holdout(spark, data_dir))
+    return M.roc_auc(M.outcomes_by_pd(_published_holdout(spark, data_dir)))
 
 
 _HOLDOUT_SQL = f", {SPLIT_SQL_BODY},\nhold AS (SELECT target, pd FROM split WHERE holdout)\n"
@@ -197,12 +198,10 @@ def model_document_roundtrip(spark, data_dir):
 MODEL_DOCUMENT_ROUNDTRIP_SQL = "SELECT feature, coefficient, center, spread FROM risk_model"
 
 
-def metrics_row(spark: SparkSession, holdout_scored: DataFrame) -> DataFrame:
+def metrics_row(holdout_scored: DataFrame) -> DataFrame:
     """The five holdout metrics as one row."""
-    auc = M.roc_auc_value(holdout_scored)
-    return M.classification_metrics(holdout_scored).select(
-        "accuracy", "precision", "recall", "f1_score", F.lit(auc).cast("double").alias("roc_auc")
-    )
+    outcomes = M.outcomes_by_pd(holdout_scored)
+    return M.classification_metrics(outcomes).join(M.roc_auc(outcomes)).select(*METRIC_COLUMNS)  # one row each
 
 
 def publish_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> DataFrame:
@@ -215,7 +214,7 @@ def publish_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> DataF
 def metrics_json_export(spark, data_dir):
     """Publish the published model's holdout metrics as one JSON document."""
     path = output_path(spark, data_dir, "exports", "model_metrics")
-    return publish_metrics(spark, metrics_row(spark, _published_holdout(spark, data_dir)), path)
+    return publish_metrics(spark, metrics_row(_published_holdout(spark, data_dir)), path)
 
 
 # ------------------------------------------------------------------ training
@@ -228,31 +227,32 @@ class TrainingResult:
     holdout_scored: DataFrame
     split: DataFrame
 
-    def release(self) -> None:
-        self.split.unpersist()
+
+def stored_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans of an extract, stored once with the columns that training and scoring read."""
+    return replace_table(loans(spark, data_dir).select(*TRAINING_COLUMNS), output_path(spark, data_dir, "training", "loans"))
 
 
-def train(spark: SparkSession, loans_df: DataFrame, C: float = 1.0, balanced: bool = True) -> TrainingResult:
-    """Label, encode, split, weight and fit; the split is kept until ``release``.
+def train(loans_df: DataFrame, c: float = 1.0, balanced: bool = True) -> TrainingResult:
+    """Label, encode, split, weight and fit. ``loans_df`` should be a stored table, since it is read again.
 
     With ``balanced`` (the default) each class carries half of the total
     weight, which makes defaults count as much as repayments but inflates the
     PD well above observed default rates; ``balanced=False`` fits unweighted
     and gives calibrated probabilities.
     """
-    vocab, scaling = _vocab_and_scaling(loans_df)
-    split = split_resolved(loans_df).withColumn("features", M.feature_array(vocab, scaling))
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    # One small aggregation gives class sizes, split sizes, weights and their sum.
-    cells = bounded_rows(split.groupBy("target", "holdout").count(), 4, "class x split counts")
-    rows = {r["target"]: r["count"] for r in cells if not r["holdout"]}
+    known = M.training_profile(loans_df, SEED)
+    split = M.stratified_split(labelled(loans_df), seed=SEED, holdout_share=HOLDOUT_SHARE, counts=known.prefixes)
+    sizes = {target: sum(own.values()) for target, own in known.prefixes.items()}
+    held = {target: math.floor(n * HOLDOUT_SHARE + 0.5) for target, n in sizes.items()}
+    rows = {target: n - held[target] for target, n in sizes.items() if n > held[target]}
     n_train = sum(rows.values())
-    n_holdout = sum(r["count"] for r in cells if r["holdout"])
-    weights = {c: (n_train / (2.0 * n) if balanced else 1.0) for c, n in rows.items()}
-    fitted = M.fit_logistic(split.where(~F.col("holdout")), weights, vocab, scaling, C=C,
-                            sum_weights=sum(weights[c] * rows[c] for c in rows))
-    holdout_scored = score_loans(split.where(F.col("holdout")).drop("features"), fitted.params())
-    return TrainingResult(fitted, n_train, n_holdout, holdout_scored, split)
+    weights = {target: (n_train / (2.0 * n) if balanced else 1.0) for target, n in rows.items()}
+    vectors = M.with_feature_vectors(split, known.vocab, known.scaling)
+    fitted = M.fit_logistic(vectors.where(~F.col("holdout")), weights, known.vocab, known.scaling, c=c,
+                            sum_weights=sum(weights[target] * n for target, n in rows.items()))
+    holdout_scored = score_loans(split.where(F.col("holdout")), fitted.params())
+    return TrainingResult(fitted, n_train, sum(held.values()), holdout_scored, vectors)
 
 
 def coefficient_frame(spark: SparkSession, fitted: M.FittedModel) -> DataFrame:
@@ -262,19 +262,13 @@ def coefficient_frame(spark: SparkSession, fitted: M.FittedModel) -> DataFrame:
 
 def fit_default_model(spark, data_dir):
     """Fit the weighted L2 logistic default model on the training split; one row per coefficient."""
-    result = train(spark, loans(spark, data_dir))
-    try:
-        return coefficient_frame(spark, result.model)
-    finally:
-        result.release()
+    return coefficient_frame(spark, train(stored_for_training(spark, data_dir)).model)
 
 
 def score_portfolio(spark, data_dir):
     """Every loan scored with the freshly fitted model."""
-    loans_df = loans(spark, data_dir)
-    result = train(spark, loans_df)
-    result.release()
-    return score_loans(loans_df, result.model.params()).select("loan_id", "predicted_pd")
+    loans_df = stored_for_training(spark, data_dir)
+    return score_loans(loans_df, train(loans_df).model.params()).select("loan_id", "predicted_pd")
 
 
 SCORED_TABLE = "scored_loans"
@@ -283,25 +277,21 @@ SCORED_TABLE = "scored_loans"
 def run_model_step(spark: SparkSession, loans_table: DataFrame, out_dir: str,
                    export_dir: str) -> tuple[DataFrame, ModelParams]:
     """The model step over a stored loans table; returns the metrics row and the model."""
-    result = train(spark, loans_table)
-    try:
-        metrics = publish_metrics(spark, metrics_row(spark, result.holdout_scored),
-                                  f"{export_dir}/model_metrics")
-        params = result.model.params()
-        coefs = coefficient_frame(spark, result.model)
-        write_csv_export(M.feature_importance(coefs), f"{export_dir}/model_feature_importance",
-                         [F.desc("abs_coefficient"), F.asc("feature")])
-        categories = {"naics_sector": result.model.vocab.sectors, "state": result.model.vocab.states}
-        D.save_document(D.document_from_params(spark, params, categories), f"{out_dir}/model_document")
-        replace_table(score_loans(loans_table, params), f"{out_dir}/{SCORED_TABLE}")
-        row = metrics.select(
-            F.lit(result.n_train).cast("bigint").alias("n_train"),
-            F.lit(result.n_holdout).cast("bigint").alias("n_holdout"),
-            *METRIC_COLUMNS,
-        )
-        return row, params
-    finally:
-        result.release()
+    result = train(loans_table)
+    metrics = publish_metrics(spark, metrics_row(result.holdout_scored), f"{export_dir}/model_metrics")
+    params = result.model.params()
+    coefs = coefficient_frame(spark, result.model)
+    write_csv_export(M.feature_importance(coefs), f"{export_dir}/model_feature_importance",
+                     [F.desc("abs_coefficient"), F.asc("feature")])
+    categories = {"naics_sector": result.model.vocab.sectors, "state": result.model.vocab.states}
+    D.save_document(D.document_from_params(spark, params, categories), f"{out_dir}/model_document")
+    replace_table(score_loans(loans_table, params), f"{out_dir}/{SCORED_TABLE}")
+    row = metrics.select(
+        F.lit(result.n_train).cast("bigint").alias("n_train"),
+        F.lit(result.n_holdout).cast("bigint").alias("n_holdout"),
+        *METRIC_COLUMNS,
+    )
+    return row, params
 
 
 def model_training_run(spark, data_dir):

@@ -25,7 +25,7 @@ from lendscope.plans.scoring import MODEL_TABLE, scored_loans, write_scorecard_o
 from lendscope.plans.status import MESSAGES, refresh_loans
 from lendscope.session import output_path
 from lendscope.sources.exports import write_csv_export
-from lendscope.sources.tables import read_table, replace_table
+from lendscope.sources.tables import read_stored, read_table, replace_table
 
 EXPORTS = [
     "industry_risk_ranking", "state_risk_ranking", "segment_scorecard",
@@ -39,7 +39,7 @@ def risk_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     loans_table = ingest_loans(spark, data_dir, f"{out_dir}/ingest")
     export_rankings(loans_table, exports)
     run_model_step(spark, loans_table, f"{out_dir}/model", exports)
-    scored = spark.read.parquet(f"{out_dir}/model/{SCORED_TABLE}")
+    scored = read_stored(spark, f"{out_dir}/model/{SCORED_TABLE}")
     return write_scorecard_outputs(scored, f"{out_dir}/scorecard", exports)
 
 
@@ -56,7 +56,7 @@ def refresh_portfolio(spark: SparkSession, loans_path: str, messages: DataFrame,
     Returns, per segment, the closed loans and default rate before and after, its expected loss and policy.
     """
     exports, status = f"{out_dir}/exports", F.col("status")
-    old = spark.read.parquet(loans_path)
+    old = read_stored(spark, loans_path)
     defaulted, resolved = F.count_if(C.is_default(status)), F.count_if(C.is_resolved(status))
     before = old.groupBy(*SC.SEGMENT).agg(
         resolved.alias("resolved_before"),
@@ -66,7 +66,7 @@ def refresh_portfolio(spark: SparkSession, loans_path: str, messages: DataFrame,
     loans_table = replace_table(refresh_loans(spark, old, messages, f"{out_dir}/status"), loans_path)
     export_rankings(loans_table, exports)
     run_model_step(spark, loans_table, f"{out_dir}/model", exports)
-    scored = spark.read.parquet(f"{out_dir}/model/{SCORED_TABLE}")
+    scored = read_stored(spark, f"{out_dir}/model/{SCORED_TABLE}")
     card = write_scorecard_outputs(scored, f"{out_dir}/scorecard", exports)
     return card.join(before, SC.SEGMENT).select(
         *SC.SEGMENT,
@@ -119,12 +119,11 @@ def model_scorecard_drift(spark, data_dir):
     """
     from lendscope.functions.scoring import score_loans
     from lendscope.operators.reports import scorecard_drift
-    from lendscope.plans.modeling import train
+    from lendscope.plans.modeling import stored_for_training, train
     from lendscope.plans.scoring import published_model
 
-    loans_df = loans(spark, data_dir)
-    result = train(spark, loans_df)
-    result.release()
+    loans_df = stored_for_training(spark, data_dir)
+    result = train(loans_df)
     fitted = SC.segment_scorecard(score_loans(loans_df, result.model.params()))
     published = SC.segment_scorecard(score_loans(loans_df, published_model(spark, data_dir)))
     return scorecard_drift(published, fitted)

@@ -94,44 +94,8 @@ def number_lines(raw: DataFrame, staging: str) -> DataFrame:
     return numbered.select((F.col("_start") + F.col("_place") + 1).alias(KEY), *raw.columns)
 
 
-def head_sample(raw: DataFrame, n: int, key: str = KEY, precision: int = 10_000) -> DataFrame:
-    """The first ``n`` lines of ``raw`` in ascending ``key`` order.
-
-    Exact and distributed. Approximate quantiles bracket the cut key; lines
-    below the bracket are kept as they are. Inside the bracket (about
-    4/precision of the table, unless one key is very frequent) lines collapse
-    to distinct keys with counts, a running count over those keys settles
-    every key but the one at the cut, and that key's interchangeable lines
-    are taken by position, so no task sorts or holds a hot key whole.
-    """
-    from lendscope.operators.selection import choose_by_position
-
-    total = raw.count()
-    if total <= n:
-        return raw
-    eps = 2.0 / precision
-    lo, hi = raw.select(
-        F.percentile_approx(key, max(0.0, n / total - eps), precision).alias("lo"),
-        F.percentile_approx(key, min(1.0, n / total + eps), precision).alias("hi"),
-    ).first()
-    below, upto = raw.select(
-        F.count_if(F.col(key) < lo).alias("below"), F.count_if(F.col(key) <= hi).alias("upto")
-    ).first()
-    if not (below <= n <= upto):
-        # The bracket missed (it cannot with exact counts, but guard anyway).
-        lo, hi = raw.select(F.min(key), F.max(key)).first()
-        below = 0
-    kept = raw.where(F.col(key) < lo)
-    bracket = raw.where((F.col(key) >= lo) & (F.col(key) <= hi))
-    keys = bracket.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_kn"))
-    before = F.coalesce(
-        F.sum("_kn").over(Window.orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    keys = keys.withColumn("_k", F.least(F.greatest(F.lit(n - below) - before, F.lit(0)), F.col("_kn")))
-    lines = bracket.join(keys, bracket[key] == keys["_key"])
-    whole = lines.where((F.col("_k") == F.col("_kn")) & (F.col("_k") > 0))
-    cut = choose_by_position(
-        lines.where((F.col("_k") > 0) & (F.col("_k") < F.col("_kn"))), F.col("_k"), [], "_take"
-    ).where("_take")
-    helper = ["_key", "_kn", "_k", "_take"]
-    return kept.unionByName(whole.drop(*helper[:3])).unionByName(cut.drop(*helper))
+def head_sample(raw: DataFrame, n: int, key: str = KEY) -> DataFrame:
+    """The first ``n`` lines of ``raw`` in ascending order of the integer ``key``, which is never null."""
+    from lendscope.operators.selection import choose_first
+
+    return choose_first(raw, F.col(key).cast("long"), [], lambda size: min(size, n), "_first").where("_first").drop("_first")

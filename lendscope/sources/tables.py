@@ -1,16 +1,25 @@
 """Reading input tables and writing replaceable output tables.
 
 Input tables are Parquet files named after the table inside one folder.
-Output tables are Parquet folders written with replace semantics: a rerun
-leaves exactly one copy of every row. The earlier version goes before the new
-one is complete, so after a stop the table is missing until the rerun. A stage never overwrites the path it reads from; each
-stage has its own table.
+
+An output table is a folder of versions. Replacing it writes a new version and
+then adds that version's name to the table's list; readers take the newest
+listed one. So a write that fails or stops leaves the earlier version in place,
+and a table can be replaced by what was computed from it. Earlier versions stay
+until their owner removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Where a table lists its complete versions.
+VERSIONS = "versions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,13 +37,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` replacing any earlier version, then read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path``, then read it back."""
+    spark = df.sparkSession
+    version = f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/{version}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/{VERSIONS}")
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that ``replace_table`` wrote, or plain Parquet files; neither is an error."""
+    try:
+        version = spark.read.schema("version string").parquet(f"{path}/{VERSIONS}").agg(F.max("version")).first()[0]
+        return spark.read.parquet(f"{path}/{version}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"no stored table at {path}") from exc
+        raise
+
+
+def table_state(df: DataFrame) -> str:
+    """A name for what the files behind ``df`` hold now: it changes when a file is added, removed or written anew."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"{total[0]} files, {total[1]}"
 
 
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
@@ -55,8 +87,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     Beyond the bound the join is left to the planner (sort-merge or, with
     adaptive execution, a runtime-sized choice).
     """
-    from pyspark.sql import functions as F
-
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -77,7 +107,5 @@ def small_lookup(df: DataFrame, max_rows: int) -> DataFrame:
     lineage and makes the count free to reuse); beyond the bound it is
     returned without a hint and joins fall back to a shuffle join.
     """
-    from pyspark.sql import functions as F
-
     stored, small = materialize_small(df, max_rows)
     return F.broadcast(stored) if small else stored

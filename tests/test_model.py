@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from lendscope.functions.scoring import ModelParams, score_loans
@@ -63,12 +64,8 @@ def _newton(X, y, w, iters=50):
 
 
 def test_fit_matches_exact_optimum(spark, sf001):
-    loans_df = loans(spark, sf001)
-    result = MD.train(spark, loans_df)
-    try:
-        train = result.split.where(~F.col("holdout")).select("features", "target").toPandas()
-    finally:
-        result.release()
+    result = MD.train(MD.stored_for_training(spark, sf001))
+    train = result.split.where(~F.col("holdout")).select(vector_to_array("features").alias("features"), "target").toPandas()
     X = np.array(train["features"].tolist())
     y = train["target"].to_numpy().astype(float)
     n1 = y.sum()
@@ -110,14 +107,10 @@ def test_score_portfolio_equals_document_scoring(spark, sf0001):
 
 
 def test_unweighted_fit_is_calibrated_on_average(spark, sf001):
-    loans_df = loans(spark, sf001)
-    result = MD.train(spark, loans_df, balanced=False)
-    try:
-        train = result.split.where(~F.col("holdout"))
-        scored = score_loans(train.drop("features"), result.model.params())
-        mean_pd, rate = scored.agg(F.avg("predicted_pd"), F.avg("target")).first()
-    finally:
-        result.release()
+    result = MD.train(MD.stored_for_training(spark, sf001), balanced=False)
+    train = result.split.where(~F.col("holdout"))
+    scored = score_loans(train.drop("features"), result.model.params())
+    mean_pd, rate = scored.agg(F.avg("predicted_pd"), F.avg("target")).first()
     # An unpenalised intercept makes the mean fitted PD match the default share closely.
     assert abs(mean_pd - rate) < 0.01
 

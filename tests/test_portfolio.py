@@ -1,11 +1,10 @@
 import pytest
-from pyspark.errors import AnalysisException
 
 from lendscope.plans import portfolio as P
 from lendscope.plans.ingest import REJECTS_TABLE, ingest_loans, load_csv_delivery
 from lendscope.plans.runs import EXPORTS, refresh_portfolio
 from lendscope.plans.status import STATUS_REFRESH_UPSERT_SQL
-from lendscope.sources.tables import read_table
+from lendscope.sources.tables import read_stored, read_table
 from tests.oracle import assert_same, duck
 
 JOBS = [
@@ -38,7 +37,7 @@ def test_csv_delivery_gets_repeatable_numbers(spark, tmp_path):
         for i, part in enumerate((order[:cut], order[cut:])):
             (folder / f"{i}.csv").write_text(HEADER + "".join(part))
         loans = load_csv_delivery(spark, str(folder), str(tmp_path / "out"))
-        rejects = spark.read.parquet(str(tmp_path / "out" / REJECTS_TABLE))
+        rejects = read_stored(spark, str(tmp_path / "out" / REJECTS_TABLE))
         return sorted(loans.collect()), sorted((r.loan_id, r.reason) for r in rejects.collect())
 
     loans, rejects = load(lines, 3)
@@ -53,11 +52,11 @@ def test_csv_delivery_gets_repeatable_numbers(spark, tmp_path):
 def test_refresh_starts_from_stored_loans_and_settles(spark, sf0001, tmp_path):
     messages = read_table(spark, sf0001, "status_updates")
     loans, out = str(tmp_path / "ingest" / "loans"), str(tmp_path / "out")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         refresh_portfolio(spark, loans, messages, out)
     ingest_loans(spark, sf0001, str(tmp_path / "ingest"))
     first = refresh_portfolio(spark, loans, messages, out).collect()
-    assert_same(spark.read.parquet(loans), duck(sf0001), STATUS_REFRESH_UPSERT_SQL)
+    assert_same(read_stored(spark, loans), duck(sf0001), STATUS_REFRESH_UPSERT_SQL)
     assert sum(row.resolved_after for row in first) > sum(row.resolved_before for row in first)
     for name in EXPORTS:
         assert spark.read.option("header", True).csv(f"{out}/exports/{name}").count() > 0
