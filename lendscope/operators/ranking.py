@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import cleansing as C
-from lendscope.functions.measures import pct_rate_or_zero, round2_half_away
+from lendscope.functions.measures import count_loans, mean_amount, pct_rate_or_zero, round2_half_away
 
 MEASURES = [
     "total_loans", "defaulted_loans", "resolved_loans", "default_rate_pct",
@@ -28,10 +28,10 @@ def risk_ranking(loans: DataFrame, key: str) -> DataFrame:
     """
     status = F.col("status")
     grouped = loans.groupBy(key).agg(
-        F.count(F.lit(1)).alias("total_loans"),
-        F.count_if(C.is_default(status)).alias("defaulted_loans"),
-        F.count_if(C.is_resolved(status)).alias("resolved_loans"),
-        F.avg("loan_amount").alias("_avg"),
+        count_loans(loans).alias("total_loans"),
+        count_loans(loans, C.is_default(status)).alias("defaulted_loans"),
+        count_loans(loans, C.is_resolved(status)).alias("resolved_loans"),
+        mean_amount(loans).alias("_avg"),
         F.sum("loan_amount").alias("_sum"),
     )
     rate = pct_rate_or_zero(F.col("defaulted_loans"), F.col("resolved_loans"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import cleansing as C
-from lendscope.functions.measures import pct_rate_or_null, pct_rate_or_zero
+from lendscope.functions.measures import count_loans, mean_amount, pct_rate_or_null, pct_rate_or_zero
 from lendscope.sources.tables import broadcast_if_small
 
 MAX_NAME_ROWS = 100_000
@@ -35,10 +35,10 @@ def portfolio_kpis(scored: DataFrame) -> DataFrame:
     status = F.col("status")
     g = scored.agg(
         F.sum("loan_amount").alias("total_portfolio_amount"),
-        F.count(F.lit(1)).alias("total_loans"),
-        F.avg("loan_amount").alias("avg_loan_amount"),
-        F.count_if(C.is_default(status)).alias("_d"),
-        F.count_if(C.is_resolved(status)).alias("_r"),
+        count_loans(scored).alias("total_loans"),
+        mean_amount(scored).alias("avg_loan_amount"),
+        count_loans(scored, C.is_default(status)).alias("_d"),
+        count_loans(scored, C.is_resolved(status)).alias("_r"),
         F.sum("expected_loss").alias("total_expected_loss"),
     )
     return g.select(
@@ -64,11 +64,12 @@ def industry_exposure(scored: DataFrame, sector_names: DataFrame) -> DataFrame:
 
 def yearly_trend(loans: DataFrame) -> DataFrame:
     status = F.col("status")
-    g = loans.groupBy(F.year("approval_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("total_loans"),
+    year = F.col("year") if "year" in loans.columns else F.year("approval_date").alias("year")
+    g = loans.groupBy(year).agg(
+        count_loans(loans).alias("total_loans"),
         F.sum("loan_amount").alias("total_portfolio"),
-        F.count_if(C.is_default(status)).alias("defaulted_loans"),
-        F.count_if(C.is_resolved(status)).alias("resolved_loans"),
+        count_loans(loans, C.is_default(status)).alias("defaulted_loans"),
+        count_loans(loans, C.is_resolved(status)).alias("resolved_loans"),
     )
     return g.withColumn(
         "default_rate", pct_rate_or_zero(F.col("defaulted_loans"), F.col("resolved_loans"))
@@ -196,8 +197,8 @@ def vintage_default_trend(loans: DataFrame) -> DataFrame:
     g = loans.groupBy(F.year("approval_date").alias("year"), "naics_sector").agg(
         F.count(F.lit(1)).alias("total_loans"),
         F.sum("loan_amount").alias("total_portfolio"),
-        F.count_if(C.is_default(status)).alias("defaulted_loans"),
-        F.count_if(C.is_resolved(status)).alias("resolved_loans"),
+        count_loans(loans, C.is_default(status)).alias("defaulted_loans"),
+        count_loans(loans, C.is_resolved(status)).alias("resolved_loans"),
     )
     return g.withColumn(
         "default_rate", pct_rate_or_zero(F.col("defaulted_loans"), F.col("resolved_loans"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import cleansing as C
 from lendscope.functions.measures import (
+    count_loans,
     pct_rate_or_null,
     pct_rate_or_zero,
     round2_half_even,
@@ -38,6 +39,11 @@ def require_pd(scored: DataFrame) -> None:
         raise ValueError("scored loans lack predicted_pd: score the loans with a model first")
 
 
+def require_losses(scored: DataFrame) -> None:
+    if "expected_loss" not in scored.columns:
+        raise ValueError("loans lack expected_loss: score them with a model first")
+
+
 def loan_expected_loss(scored: DataFrame) -> DataFrame:
     """Expected loss per loan at 100% loss given default."""
     require_pd(scored)
@@ -46,14 +52,14 @@ def loan_expected_loss(scored: DataFrame) -> DataFrame:
 
 def segment_stats(scored: DataFrame) -> DataFrame:
     """Unrounded counts, exposure, expected loss and rates per segment."""
-    require_pd(scored)
+    require_losses(scored)
     status = F.col("status")
     g = scored.groupBy(*SEGMENT).agg(
-        F.count(F.lit(1)).alias("total_loans"),
+        count_loans(scored).alias("total_loans"),
         F.sum("loan_amount").alias("total_portfolio_amount"),
         F.sum("expected_loss").alias("total_expected_loss"),
-        F.count_if(C.is_default(status)).alias("defaulted_loans"),
-        F.count_if(C.is_resolved(status)).alias("resolved_loans"),
+        count_loans(scored, C.is_default(status)).alias("defaulted_loans"),
+        count_loans(scored, C.is_resolved(status)).alias("resolved_loans"),
     )
     return g.select(
         *SEGMENT,
@@ -127,9 +133,9 @@ def segment_scorecard(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
 def expected_loss_summary(scored: DataFrame) -> DataFrame:
     """Per sector: loans, exposure, expected loss and loss ratio, rounded half to even."""
-    require_pd(scored)
+    require_losses(scored)
     g = scored.groupBy("naics_sector").agg(
-        F.count(F.lit(1)).alias("total_loans"),
+        count_loans(scored).alias("total_loans"),
         F.sum("loan_amount").alias("exposure"),
         F.sum("expected_loss").alias("el"),
     )

@@ -10,6 +10,8 @@ and file, loss-summary file).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,12 @@ from lendscope.operators import scorecard as SC
 from lendscope.plans.analytics import export_rankings
 from lendscope.plans.ingest import LOANS_TABLE, ingest_loans, loans
 from lendscope.plans.modeling import SCORED_TABLE, run_model_step
-from lendscope.plans.scoring import MODEL_TABLE, scored_loans, write_scorecard_outputs
+from lendscope.plans.scoring import MODEL_TABLE, SCORECARD_TABLE, scored_loans, write_scorecard_outputs
 from lendscope.plans.status import MESSAGES, refresh_loans
 from lendscope.session import output_path
 from lendscope.sources.exports import write_csv_export
-from lendscope.sources.tables import read_stored, read_table, replace_table
+from lendscope.sources.extract import EXTRACT_TABLE
+from lendscope.sources.tables import read_stored, read_table, replace_table, table_state
 
 EXPORTS = [
     "industry_risk_ranking", "state_risk_ranking", "segment_scorecard",
@@ -33,14 +36,48 @@ EXPORTS = [
 ]
 
 
+class Stages:
+    """Which stages of a run are done, so that a run that stopped goes on at the first unfinished one.
+
+    The list is stored with the state of the input. It starts anew when the input has changed or the run was complete.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, state: str, last: str):
+        self.spark, self.path, self.state, self.done = spark, path, state, []
+        try:
+            row = read_stored(spark, path).first()
+        except FileNotFoundError:
+            return
+        if row["state"] == state and last not in row["done"]:
+            self.done = list(row["done"])
+
+    def run(self, name: str, work: Callable[[], object]) -> None:
+        """Do ``work`` unless it was done before the stop."""
+        if name not in self.done:
+            work()
+            self.done.append(name)
+            replace_table(self.spark.createDataFrame([(self.state, self.done)], "state string, done array<string>"), self.path)
+
+
 def risk_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Ingest, rank, train and score, then the scorecard from the fitted PDs."""
+    """Ingest, rank, train and score, then the scorecard from the fitted PDs.
+
+    If an earlier run over the same extract stopped, its finished stages aren't repeated.
+    """
     exports = f"{out_dir}/exports"
-    loans_table = ingest_loans(spark, data_dir, f"{out_dir}/ingest")
-    export_rankings(loans_table, exports)
-    run_model_step(spark, loans_table, f"{out_dir}/model", exports)
-    scored = read_stored(spark, f"{out_dir}/model/{SCORED_TABLE}")
-    return write_scorecard_outputs(scored, f"{out_dir}/scorecard", exports)
+    stages = Stages(spark, f"{out_dir}/stages", table_state(read_table(spark, data_dir, EXTRACT_TABLE)), "scorecard")
+
+    def stored_loans() -> DataFrame:
+        return read_stored(spark, f"{out_dir}/ingest/{LOANS_TABLE}")
+
+    def score_segments() -> None:
+        write_scorecard_outputs(read_stored(spark, f"{out_dir}/model/{SCORED_TABLE}"), f"{out_dir}/scorecard", exports)
+
+    stages.run("ingest", lambda: ingest_loans(spark, data_dir, f"{out_dir}/ingest"))
+    stages.run("rankings", lambda: export_rankings(stored_loans(), exports))
+    stages.run("model", lambda: run_model_step(spark, stored_loans(), f"{out_dir}/model", exports))
+    stages.run("scorecard", score_segments)
+    return read_stored(spark, f"{out_dir}/scorecard/{SCORECARD_TABLE}")
 
 
 def risk_run_end_to_end(spark, data_dir):

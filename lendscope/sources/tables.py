@@ -37,20 +37,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the newest version of the table at ``path``, then read it back."""
-    spark = df.sparkSession
+def replace_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Write all ``tables`` as the newest version at ``path`` and read them back. They change together or not at all."""
+    spark = next(iter(tables.values())).sparkSession
     version = f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{path}/{version}")
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{version}/{name}")
     spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/{VERSIONS}")
-    return spark.read.parquet(f"{path}/{version}")
+    return {name: spark.read.parquet(f"{path}/{version}/{name}") for name in tables}
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path``, then read it back."""
+    return replace_tables({"": df}, path)[""]
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table that ``replace_table`` wrote, or plain Parquet files; neither is an error."""
+def read_stored(spark: SparkSession, path: str, name: str = "") -> DataFrame:
+    """The newest version of a table that was written to ``path``, or plain Parquet files; neither is an error.
+
+    ``name`` chooses among tables that were written together.
+    """
     try:
         version = spark.read.schema("version string").parquet(f"{path}/{VERSIONS}").agg(F.max("version")).first()[0]
-        return spark.read.parquet(f"{path}/{version}")
+        return spark.read.parquet(f"{path}/{version}/{name}")
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
