@@ -10,18 +10,18 @@ one a text is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.shared import pieces, unused
 
-#: Labelled texts of each language that training uses, about.
+#: Distinct labelled texts of each language that training uses, about.
 SAMPLE_TEXTS = 1500
 
 #: A text is rejected if at most this share of known texts has so low a probability for its likeliest language.
@@ -29,7 +29,7 @@ REJECTED_SHARE = 0.001
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _NOT_LETTERS = {code: " " for code in range(128) if not chr(code).isalpha()}
 
@@ -73,12 +73,14 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> list:
-    """Subword shares of about ``per_language`` texts of each language, chosen by a hash of the text."""
-    counts = {row[0]: row[1] for row in labelled.groupBy("lang").count().collect()}
+    """Subword shares of about ``per_language`` distinct texts of each language, chosen by a hash of the text."""
+    distinct = F.approx_count_distinct(F.xxhash64("text"))
+    counts = {row[0]: max(1, row[1]) for row in labelled.groupBy("lang").agg(distinct).collect()}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))]) if counts else None
     if share is None:
         return []
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= share[F.col("lang")] * 1_000_003)
+    chosen = chosen.dropDuplicates(["text", "lang"])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

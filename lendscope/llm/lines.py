@@ -183,5 +183,8 @@ def drop_repeated(docs: DataFrame, edits: int = 2, id_column: str = "doc_id", te
 
 def keep_new_text(docs: DataFrame, edits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without repeated lines and without documents of which no line with a letter is left."""
-    found = drop_repeated(docs, edits, id_column, text_column)
-    return found.where((F.col("n_removed") == 0) | F.col(text_column).rlike(r"\p{L}")).select(*docs.columns)
+    counts = ("n_lines", "n_removed")
+    own = {name: unused(docs, f"own_{name.lower()}") for name in docs.columns if name.lower() in counts}
+    found = drop_repeated(docs.withColumnsRenamed(own), edits, id_column, text_column)
+    kept = found.where((F.col("n_removed") == 0) | F.col(text_column).rlike(r"\p{L}")).drop(*counts)
+    return kept.withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns)

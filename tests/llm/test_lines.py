@@ -56,6 +56,6 @@ def test_lines_equal_brute_force(spark):
 
 def test_emptied_documents_go_and_columns_stay(spark):
     docs = spark.createDataFrame([(1, "One line.", 3), (2, "One line.", 4), (3, "123", 5)], "doc_id long, text string, n_removed int")
-    kept = lines.keep_new_text(docs.drop("n_removed"))
-    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    kept = lines.keep_new_text(docs)
+    assert sorted((row.doc_id, row.n_removed) for row in kept.collect()) == [(1, 3), (3, 5)]
     assert lines.drop_repeated(docs.limit(0)).count() == 0

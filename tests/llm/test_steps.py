@@ -152,7 +152,7 @@ def test_languages(spark):
     model = language.train(docs)
     right = [model.predict(text)[0] == lang for text, lang in rows]
     assert sum(right) >= 0.95 * len(right)
-    assert model.predict(None) == model.predict("12 %") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 %") == model.predict("½ ² ①") == ("und", 0.0)
     assert language.train(docs.limit(0)).predict("wh") == ("und", 0.0)
 
 
@@ -228,3 +228,10 @@ def test_scores_of_odd_texts(spark):
     rows = {r.doc_id: r for r in ngram_model.score(docs, F.col("doc_id") < 4).collect()}
     assert rows[4].n_known == 1 and rows[2].n_tokens == 1 and rows[0].train_tokens == 11
     assert rows[0].score > rows[0].base_score
+
+
+def test_copies_of_a_text_count_once_in_training(spark):
+    # Made-up texts; one of them makes up most of the table.
+    rows = [(f"word{i} other", "aa") for i in range(40)] + [("same text", "aa")] * 2000 + [("zzz xxx", "bb")]
+    sample = language._sample(spark.createDataFrame(rows, "text string, lang string"), 100)
+    assert len(sample) == 42
