@@ -44,3 +44,28 @@ SELECT l.loan_id, l.borr_name, l.program, l.loan_amount, l.naics_sector, l.state
   l.approval_date, COALESCE(r.status, l.status) AS status
 FROM loans l LEFT JOIN ranked r ON r.loan_id = l.loan_id AND r.rn = 1"""
 )
+
+
+def loan_status_history(spark, data_dir):
+    """Every status each loan has had, with the time it held; messages for unknown loans are set aside."""
+    out = output_path(spark, data_dir, "status_history")
+    known = replace_table(loans(spark, data_dir).select("loan_id", "status"), f"{out}/loan_statuses")
+    messages = read_table(spark, data_dir, MESSAGES)
+    replace_table(SR.unknown_loan_messages(messages, known), f"{out}/unknown_loan_messages")
+    return replace_table(SR.status_history(known, messages), f"{out}/history")
+
+
+_SEVERITY_SQL = "CASE status WHEN 'default' THEN 2 WHEN 'paid-in-full' THEN 1 ELSE 0 END"
+
+LOAN_STATUS_HISTORY_SQL = S.with_loans(
+    f""", {RANKED_MESSAGES_SQL},
+events AS (
+  SELECT loan_id, NULL AS as_of, arg_max(status, {_SEVERITY_SQL}) AS status FROM loans GROUP BY loan_id
+  UNION ALL
+  SELECT loan_id, as_of, arg_max(status, {_SEVERITY_SQL}) FROM msgs
+  WHERE loan_id IN (SELECT loan_id FROM loans) GROUP BY loan_id, as_of),
+changes AS (
+  SELECT *, lag(status) OVER (PARTITION BY loan_id ORDER BY as_of NULLS FIRST) AS before FROM events)
+SELECT loan_id, status, as_of AS valid_from, lead(as_of) OVER (PARTITION BY loan_id ORDER BY as_of NULLS FIRST) AS valid_to
+FROM changes WHERE before IS DISTINCT FROM status"""
+)
