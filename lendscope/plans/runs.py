@@ -88,8 +88,7 @@ def risk_run_end_to_end(spark, data_dir):
 def refresh_portfolio(spark: SparkSession, loans_path: str, messages: DataFrame, out_dir: str) -> DataFrame:
     """Bring the stored loans table up to date and redo everything that depends on it, without the raw extract.
 
-    The refreshed loans replace those at ``loans_path``, which must exist; a complete copy stays below ``out_dir``
-    should the run stop meanwhile. Then come the rankings, the model step and the scorecard from the fitted PDs.
+    The refreshed loans replace those at ``loans_path``, which must exist. Then come the rankings, the model step and the scorecard from the fitted PDs.
     Returns, per segment, the closed loans and default rate before and after, its expected loss and policy.
     """
     exports, status = f"{out_dir}/exports", F.col("status")
