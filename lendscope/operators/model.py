@@ -327,6 +327,38 @@ def roc_auc(outcomes: DataFrame) -> DataFrame:
     return total.select("positives", "negatives", F.when(pairs > 0, F.col("won") / pairs).alias("roc_auc"))
 
 
+# --------------------------------------------------------------- calibration
+
+def calibrated(pd: Column, factor: float | None) -> Column:
+    """``pd`` with its odds multiplied by ``factor``; null without a factor."""
+    return factor * pd / (factor * pd + 1 - pd) if factor is not None else F.lit(None).cast("double")
+
+
+def calibration_factor(outcomes: DataFrame) -> float | None:
+    """The factor on the odds of default by which PDs sum to the defaults that happened, from ``outcomes_by_pd``.
+
+    None when no factor, or more than one, does that. Newton's method finds its logarithm, with one small aggregation
+    a step, and halves the range of possible values where a step would leave it.
+    """
+    pd, lines = F.col("pd"), F.col("defaults") + F.col("repaid")
+    defaults, certain, possible = outcomes.agg(
+        F.sum("defaults"), F.sum(F.when(pd == 1, lines).otherwise(0)), F.sum(F.when(pd > 0, lines).otherwise(0))
+    ).first()
+    if defaults is None or not certain < defaults < possible:
+        return None
+    low, high, at = -700.0, 700.0, 0.0
+    while True:
+        p = calibrated(pd, math.exp(at))
+        expected, slope = outcomes.agg(F.sum(lines * p), F.sum(lines * p * (1 - p))).first()
+        low, high = (at, high) if expected < defaults else (low, at)
+        after = at - (expected - defaults) / slope if slope else low
+        if not low < after < high:
+            after = (low + high) / 2
+        if abs(after - at) <= 1e-12 * max(1.0, abs(at)):
+            return math.exp(after)
+        at = after
+
+
 # ------------------------------------------------------------ interpretation
 
 def feature_importance(model: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import cleansing as C
-from lendscope.functions.measures import pct_rate_or_null, round2_half_even
+from lendscope.functions.measures import pct_rate_or_null, pct_rate_or_zero, round2_half_even
 from lendscope.functions.text import WHITESPACE, strip
-from lendscope.operators.scorecard import recommended_action, segment_stats, with_el_threshold
+from lendscope.operators.scorecard import SEGMENT, recommended_action, segment_stats, with_el_threshold
 
 NO_NAMES = ["", C.DEFAULT_BORROWER.upper()]
 
@@ -53,9 +53,14 @@ def concentration(scored: DataFrame) -> DataFrame:
     )
 
 
+def plain_name(name: Column) -> Column:
+    """A name in upper case with single spaces."""
+    return F.upper(F.regexp_replace(strip(name), f"[{WHITESPACE}]+", " "))
+
+
 def business_name(name: Column) -> Column:
     """A name in upper case with single spaces; null when it names nobody."""
-    plain = F.upper(F.regexp_replace(strip(name), f"[{WHITESPACE}]+", " "))
+    plain = plain_name(name)
     return F.when(~plain.isin(NO_NAMES), plain)
 
 
@@ -84,25 +89,90 @@ def applicant_history(applications: DataFrame, history: DataFrame) -> DataFrame:
     return found.dropDuplicates(["application_id"])
 
 
+def _by_age(loans: DataFrame) -> DataFrame:
+    """Loans of each sector by the months from their approval to ``ended``, without gaps.
+
+    ``at_risk`` are the loans that lasted that long. ``defaults``, ``repaid`` and ``open`` ended, or are still open, at
+    that age; ``open_amount`` is what the open ones were approved for.
+    """
+    status = F.col("status")
+    lasted = loans.where(F.col("ended") >= F.col("approval_date")).withColumn(
+        "month", 12 * (F.year("ended") - F.year("approval_date")) + F.month("ended") - F.month("approval_date")
+    )
+    ends = lasted.groupBy("naics_sector", "month").agg(
+        F.count_if(C.is_default(status)).alias("defaults"),
+        F.count_if(status == C.PAID).alias("repaid"),
+        F.count_if(status == C.CURRENT).alias("open"),
+        F.sum(F.when(status == C.CURRENT, F.col("loan_amount")).otherwise(0.0)).alias("open_amount"),
+    )
+    months = ends.groupBy("naics_sector").agg(F.max("month").alias("last"))
+    grid = months.select("naics_sector", F.explode(F.sequence(F.lit(0), "last")).alias("month"))
+    filled = grid.join(ends, ["naics_sector", "month"], "left").fillna(0)
+    later = Window.partitionBy("naics_sector").orderBy("month").rowsBetween(0, Window.unboundedFollowing)
+    return filled.withColumn("at_risk", F.sum(F.col("defaults") + F.col("repaid") + F.col("open")).over(later))
+
+
 def default_timing(loans: DataFrame) -> DataFrame:
     """Cumulative default share per sector and month since approval, from loans with an ``ended`` date.
 
     In each month only loans that lasted that long count, so open loans lower no rate they can't know yet.
     """
-    lasted = loans.where(F.col("ended") >= F.col("approval_date")).select(
-        "naics_sector",
-        (12 * (F.year("ended") - F.year("approval_date")) + F.month("ended") - F.month("approval_date")).alias("month"),
-        C.is_default(F.col("status")).alias("defaulted"),
+    so_far = Window.partitionBy("naics_sector").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    spared = F.product(1 - F.col("defaults") / F.col("at_risk")).over(so_far)
+    return _by_age(loans).select(
+        "naics_sector", "month", "at_risk", "defaults", (100 * (1 - spared)).alias("cumulative_default_pct")
     )
-    ends = lasted.groupBy("naics_sector", "month").agg(F.count(F.lit(1)).alias("ended"), F.count_if("defaulted").alias("defaults"))
-    months = ends.groupBy("naics_sector").agg(F.max("month").alias("last"))
-    grid = months.select("naics_sector", F.explode(F.sequence(F.lit(0), "last")).alias("month"))
-    filled = grid.join(ends, ["naics_sector", "month"], "left").fillna(0, ["ended", "defaults"])
+
+
+def loss_forecast(loans: DataFrame, severities: DataFrame, months: int = 12) -> DataFrame:
+    """Defaults and losses to expect among each sector's open loans in each of the next ``months``.
+
+    An open loan is taken to close as loans of its sector did at the same age so far: it defaults in a month at that
+    age's default rate if it didn't close before. After the highest age seen, nothing closes. ``loans`` have an
+    ``ended`` date, which for open ones is today; ``severities`` come from ``loss_severities``.
+    """
     by_month = Window.partitionBy("naics_sector").orderBy("month")
-    at_risk = F.sum("ended").over(by_month.rowsBetween(0, Window.unboundedFollowing))
-    spared = F.product(1 - F.col("defaults") / F.col("at_risk")).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
-    return filled.withColumn("at_risk", at_risk).select(
-        "naics_sector", "month", "at_risk", "defaults", (100 * (1 - spared)).alias("cumulative_default_pct")
+    defaults = F.col("defaults") / F.col("at_risk")
+    stays = 1 - (F.col("defaults") + F.col("repaid")) / F.col("at_risk")
+
+    def chance(ahead: int) -> Column:
+        then = F.coalesce(F.lead(defaults, ahead).over(by_month), F.lit(0.0))
+        if ahead == 1:
+            return then
+        return then * F.coalesce(F.product(stays).over(by_month.rowsBetween(1, ahead - 1)), F.lit(1.0))
+
+    steps = F.array(*[F.struct(F.lit(h).alias("months_ahead"), chance(h).alias("chance")) for h in range(1, months + 1)])
+    ages = _by_age(loans).select("naics_sector", "open", "open_amount", steps.alias("steps")).where("open > 0")
+    sums = ages.select("naics_sector", "open", "open_amount", F.inline("steps")).groupBy("naics_sector", "months_ahead").agg(
+        F.sum("open").alias("open_loans"),
+        F.sum(F.col("open") * F.col("chance")).alias("expected_defaults"),
+        F.sum(F.col("open_amount") * F.col("chance")).alias("expected_default_amount"),
+    )
+    return sums.join(severities, "naics_sector").select(
+        *sums.columns, (F.col("expected_default_amount") * F.col("loss_severity")).alias("expected_loss")
+    )
+
+
+def lender_performance(resolved: DataFrame) -> DataFrame:
+    """Defaults of each ``lender`` against what its loans' segments would make one expect.
+
+    ``resolved`` has the closed loans counted by segment and lender: ``loans`` and ``defaults``. Give it as a stored
+    table, since it is read twice.
+    """
+    of_segment = resolved.groupBy(*SEGMENT).agg((F.sum("defaults") / F.sum("loans")).alias("rate"))
+    lenders = resolved.join(of_segment, SEGMENT).groupBy("lender").agg(
+        F.sum("loans").alias("resolved_loans"),
+        F.sum("defaults").alias("defaulted_loans"),
+        F.sum(F.col("loans") * F.col("rate")).alias("expected_defaults"),
+    )
+    defaulted, expected = F.col("defaulted_loans"), F.col("expected_defaults")
+    return lenders.select(
+        "lender",
+        "resolved_loans",
+        "defaulted_loans",
+        pct_rate_or_zero(defaulted, F.col("resolved_loans")).alias("default_rate_pct"),
+        "expected_defaults",
+        F.when(expected > 0, defaulted / expected).alias("default_ratio"),
     )
 
 
@@ -114,21 +184,29 @@ def _with_action(segments: DataFrame, loss: str, action: str) -> DataFrame:
     return judged.select(*kept, F.col("_full").alias("total_expected_loss"), decided.alias(action))
 
 
-def severity_adjusted(scored: DataFrame) -> DataFrame:
-    """Segments' expected loss and policy when a default loses what its sector's defaults lost so far.
+def loss_severities(loans: DataFrame) -> DataFrame:
+    """``loss_severity`` of each sector: the share of their amount that its defaults lost so far, from 0 to 1.
 
-    ``scored`` has ``charged_off``, the amount lost, null where unknown. A sector without known losses takes the
+    ``loans`` have ``charged_off``, the amount lost, null where unknown. A sector without known losses takes the
     ratio of all sectors, or 1 when there is none.
     """
     known = C.is_default(F.col("status")) & (F.col("loan_amount") > 0) & F.col("charged_off").isNotNull()
-    sectors = scored.groupBy("naics_sector").agg(
+    sectors = loans.groupBy("naics_sector").agg(
         F.sum(F.when(known, F.col("charged_off"))).alias("lost"), F.sum(F.when(known, F.col("loan_amount"))).alias("lent")
     )
     every = Window.partitionBy()
     ratio = F.coalesce(F.col("lost") / F.col("lent"), F.sum("lost").over(every) / F.sum("lent").over(every), F.lit(1.0))
-    segments = segment_stats(scored).join(sectors.select("naics_sector", ratio.alias("ratio")), "naics_sector")
-    severity = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("ratio")))
-    adjusted = segments.withColumn("loss_severity", severity).withColumn(
+    return sectors.select("naics_sector", ratio.alias("ratio")).select(
+        "naics_sector", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("ratio"))).alias("loss_severity")
+    )
+
+
+def severity_adjusted(scored: DataFrame) -> DataFrame:
+    """Segments' expected loss and policy when a default loses what its sector's defaults lost so far.
+
+    ``scored`` has ``charged_off``, the amount lost, null where unknown.
+    """
+    adjusted = segment_stats(scored).join(loss_severities(scored), "naics_sector").withColumn(
         "adjusted_expected_loss", F.col("loss_severity") * F.col("total_expected_loss")
     )
     both = _with_action(_with_action(adjusted, "total_expected_loss", "recommended_action"), "adjusted_expected_loss", "adjusted_action")

@@ -50,11 +50,11 @@ def loan_expected_loss(scored: DataFrame) -> DataFrame:
     return scored.withColumn("expected_loss", F.col("predicted_pd") * F.col("loan_amount"))
 
 
-def segment_stats(scored: DataFrame) -> DataFrame:
-    """Unrounded counts, exposure, expected loss and rates per segment."""
+def segment_stats(scored: DataFrame, *by: str) -> DataFrame:
+    """Unrounded counts, exposure, expected loss and rates per segment, for each value of the columns ``by``."""
     require_losses(scored)
     status = F.col("status")
-    g = scored.groupBy(*SEGMENT).agg(
+    g = scored.groupBy(*by, *SEGMENT).agg(
         count_loans(scored).alias("total_loans"),
         F.sum("loan_amount").alias("total_portfolio_amount"),
         F.sum("expected_loss").alias("total_expected_loss"),
@@ -62,6 +62,7 @@ def segment_stats(scored: DataFrame) -> DataFrame:
         count_loans(scored, C.is_resolved(status)).alias("resolved_loans"),
     )
     return g.select(
+        *by,
         *SEGMENT,
         "total_loans",
         "total_portfolio_amount",
@@ -78,9 +79,9 @@ def segment_stats(scored: DataFrame) -> DataFrame:
     )
 
 
-def with_el_threshold(segments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Segments with ``segment_count`` and ``el_threshold`` attached to every row."""
-    everything = Window.partitionBy()
+def with_el_threshold(segments: DataFrame, policy: Policy = DEFAULT_POLICY, by: tuple[str, ...] = ()) -> DataFrame:
+    """Segments with ``segment_count`` and ``el_threshold`` attached to every row, for each value of the columns ``by``."""
+    everything = Window.partitionBy(*by)
     n = F.count(F.lit(1)).over(everything)
     q = F.percentile(F.col("total_expected_loss"), F.lit(policy.el_quantile)).over(everything)
     return segments.withColumn("segment_count", n).withColumn(

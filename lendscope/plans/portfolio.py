@@ -12,6 +12,7 @@ from lendscope.operators import ingest as I
 from lendscope.operators import portfolio as P
 from lendscope.operators import status_refresh as SR
 from lendscope.plans import sqltext as S
+from lendscope.plans.backtest import CLOSING_DATES, closing_date
 from lendscope.plans.ingest import loans
 from lendscope.plans.scoring import published_model, scored_loans
 from lendscope.plans.status import MESSAGES, RANKED_MESSAGES_SQL
@@ -22,6 +23,9 @@ from lendscope.sources.tables import read_table, replace_table
 #: The day whose state the extract shows.
 SNAPSHOT = "2026-06-30"
 
+#: The lender of loans whose bank isn't named.
+NO_LENDER = "UNKNOWN"
+
 
 def segment_concentration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much exposure and expected loss the top segments hold, and how many carry half of the loss."""
@@ -68,16 +72,18 @@ GROUP BY a.application_id"""
 )
 
 
+def _ended_loans(spark: SparkSession, data_dir: str, snapshot: str) -> DataFrame:
+    """The loans with ``ended``, the day they closed or, if open, the ``snapshot`` day."""
+    last = F.lit(snapshot).cast("date")
+    still_open = C.clean_status(F.col("LoanStatus")) == C.CURRENT
+    ended = F.when(still_open, last).otherwise(closing_date())
+    lines = I.standardize_loans(scan_extract(spark, data_dir, *CLOSING_DATES), ended.alias("ended"))
+    return lines.where(F.col("ended") <= last)
+
+
 def default_timing_curves(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT) -> DataFrame:
     """Cumulative default share by months since approval, per sector, as of the extract's ``snapshot`` day."""
-    status, last = C.clean_status(F.col("LoanStatus")), F.lit(snapshot).cast("date")
-    ended = (
-        F.when(status == C.DEFAULT, C.clean_date(F.col("ChargeOffDate")))
-        .when(status == C.PAID, C.clean_date(F.col("PaidInFullDate")))
-        .otherwise(last)
-    )
-    lines = I.standardize_loans(scan_extract(spark, data_dir, "ChargeOffDate", "PaidInFullDate"), ended.alias("ended"))
-    return P.default_timing(lines.where(F.col("ended") <= last))
+    return P.default_timing(_ended_loans(spark, data_dir, snapshot))
 
 
 DEFAULT_TIMING_CURVES_SQL = f"""WITH lines AS (
@@ -96,19 +102,25 @@ SELECT naics_sector, CAST(month AS INTEGER) AS month, at_risk, defaults,
 FROM counts"""
 
 
+def _loans_with_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans with ``charged_off``, the amount lost."""
+    charged_off = parse_decimal(strip(F.translate("GrossChargeOffAmount", "$,", "")))
+    return I.standardize_loans(scan_extract(spark, data_dir, "GrossChargeOffAmount"), charged_off.alias("charged_off"))
+
+
 def severity_adjusted_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which segments' policy changes when losses given default are those charged off so far."""
-    charged_off = parse_decimal(strip(F.translate("GrossChargeOffAmount", "$,", "")))
-    lines = I.standardize_loans(scan_extract(spark, data_dir, "GrossChargeOffAmount"), charged_off.alias("charged_off"))
-    return P.severity_adjusted(score_loans(lines, published_model(spark, data_dir)))
+    return P.severity_adjusted(score_loans(_loans_with_losses(spark, data_dir), published_model(spark, data_dir)))
 
 
-SEVERITY_ADJUSTED_SCORECARD_SQL = S.with_scorecard(
-    f""", lost AS (SELECT {S.sector('NaicsCode')} AS naics_sector, {S.amount('GrossApproval')} AS lent,
+_LOST_SQL = f"""lost AS (SELECT {S.sector('NaicsCode')} AS naics_sector, {S.amount('GrossApproval')} AS lent,
     {S.decimal(S.strip("replace(replace(GrossChargeOffAmount, '$', ''), ',', '')"))} AS lost
   FROM (SELECT {', '.join(f'{S.nulled(c)} AS {c}' for c in ('NaicsCode', 'GrossApproval', 'ApprovalDate', 'LoanStatus', 'GrossChargeOffAmount'))}
         FROM loan_extract) scan
-  WHERE {S.date('ApprovalDate')} IS NOT NULL AND {S.status('LoanStatus')} = 'default'),
+  WHERE {S.date('ApprovalDate')} IS NOT NULL AND {S.status('LoanStatus')} = 'default')"""
+
+SEVERITY_ADJUSTED_SCORECARD_SQL = S.with_scorecard(
+    f""", {_LOST_SQL},
 ratios AS (SELECT naics_sector, sum(lost) / sum(lent) AS ratio FROM lost WHERE lent > 0 AND lost IS NOT NULL GROUP BY naics_sector),
 adjusted AS (SELECT s.*, c.recommended_action, greatest(0.0, least(1.0, COALESCE(ratio,
     (SELECT sum(lost) / sum(lent) FROM lost WHERE lent > 0 AND lost IS NOT NULL), 1.0))) AS severity
@@ -123,6 +135,60 @@ FROM judged"""
 )
 
 
+def open_loan_loss_forecast(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT) -> DataFrame:
+    """Defaults and losses to expect among open loans in each of the twelve months after ``snapshot``, per sector."""
+    severities = P.loss_severities(_loans_with_losses(spark, data_dir))
+    return P.loss_forecast(_ended_loans(spark, data_dir, snapshot), severities)
+
+
+OPEN_LOAN_LOSS_FORECAST_SQL = f"""WITH {_LOST_SQL},
+lines AS (SELECT {S.sector('NaicsCode')} AS naics_sector, {S.amount('GrossApproval')} AS amount, {S.date('ApprovalDate')} AS approved,
+    {S.status('LoanStatus')} AS status, {S.date('ChargeOffDate')} AS charged_off, {S.date('PaidInFullDate')} AS paid
+  FROM (SELECT {', '.join(f'{S.nulled(c)} AS {c}' for c in ('NaicsCode', 'GrossApproval', 'ApprovalDate', 'LoanStatus', 'ChargeOffDate', 'PaidInFullDate'))}
+        FROM loan_extract) scan),
+ends AS (SELECT *, CASE status WHEN 'default' THEN charged_off WHEN 'paid-in-full' THEN paid ELSE DATE '{SNAPSHOT}' END AS ended FROM lines),
+ages AS (SELECT naics_sector, status, amount, 12 * (year(ended) - year(approved)) + month(ended) - month(approved) AS age
+  FROM ends WHERE ended >= approved AND ended <= DATE '{SNAPSHOT}'),
+opened AS (SELECT naics_sector, age, count(*) AS n, sum(amount) AS amount FROM ages WHERE status = 'current' GROUP BY ALL),
+closing AS (SELECT a.naics_sector, a.age, count(*) AS closed, count(*) FILTER (WHERE status = 'default') AS defaults,
+    (SELECT count(*) FROM ages b WHERE b.naics_sector = a.naics_sector AND b.age >= a.age) AS at_risk
+  FROM ages a WHERE status <> 'current' GROUP BY ALL),
+chances AS (SELECT o.naics_sector, o.n, o.amount, ahead, COALESCE(
+    (SELECT defaults / at_risk FROM closing c WHERE c.naics_sector = o.naics_sector AND c.age = o.age + ahead), 0.0) * COALESCE(
+    (SELECT product(1 - closed / at_risk) FROM closing c WHERE c.naics_sector = o.naics_sector AND c.age > o.age AND c.age < o.age + ahead), 1.0) AS chance
+  FROM opened o, range(1, 13) r(ahead)),
+severities AS (SELECT DISTINCT l.naics_sector, greatest(0.0, least(1.0, COALESCE(
+    (SELECT sum(lost) / sum(lent) FROM lost x WHERE x.naics_sector = l.naics_sector AND lent > 0 AND lost IS NOT NULL),
+    (SELECT sum(lost) / sum(lent) FROM lost WHERE lent > 0 AND lost IS NOT NULL), 1.0))) AS severity
+  FROM (SELECT DISTINCT naics_sector FROM opened) l)
+SELECT naics_sector, CAST(ahead AS INTEGER) AS months_ahead, CAST(sum(n) AS BIGINT) AS open_loans, sum(n * chance) AS expected_defaults,
+  sum(amount * chance) AS expected_default_amount, sum(amount * chance) * any_value(severity) AS expected_loss
+FROM chances JOIN severities USING (naics_sector) GROUP BY naics_sector, ahead"""
+
+
+def lender_performance_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lenders' loans default more often than their mix of industries and states explains."""
+    name = P.plain_name(F.col("BankName"))
+    lender = F.when(name != "", name).otherwise(NO_LENDER)
+    lines = I.standardize_loans(scan_extract(spark, data_dir, "BankName"), lender.alias("lender"))
+    resolved = lines.where(C.is_resolved(F.col("status"))).groupBy("naics_sector", "state", "lender").agg(
+        F.count("*").alias("loans"), F.count_if(C.is_default(F.col("status"))).alias("defaults")
+    )
+    return P.lender_performance(replace_table(resolved, output_path(spark, data_dir, "lender_performance")))
+
+
+LENDER_PERFORMANCE_REVIEW_SQL = f"""WITH lines AS (
+  SELECT {S.sector('NaicsCode')} AS naics_sector, {S.state('BorrState')} AS state, {_name_sql('BankName')} AS name,
+    CASE {S.status('LoanStatus')} WHEN 'default' THEN 1 WHEN 'paid-in-full' THEN 0 END AS defaulted
+  FROM (SELECT {', '.join(f'{S.nulled(c)} AS {c}' for c in ('NaicsCode', 'BorrState', 'BankName', 'LoanStatus', 'ApprovalDate'))}
+        FROM loan_extract) scan
+  WHERE {S.date('ApprovalDate')} IS NOT NULL),
+rated AS (SELECT *, avg(defaulted) OVER (PARTITION BY naics_sector, state) AS rate FROM lines WHERE defaulted IS NOT NULL)
+SELECT COALESCE(nullif(name, ''), '{NO_LENDER}') AS lender, count(*) AS resolved_loans, CAST(sum(defaulted) AS BIGINT) AS defaulted_loans,
+  100 * avg(defaulted) AS default_rate_pct, sum(rate) AS expected_defaults, sum(defaulted) / nullif(sum(rate), 0) AS default_ratio
+FROM rated GROUP BY 1"""
+
+
 def model_outcome_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the published model's PDs compare with what became of loans that were open at the snapshot."""
     out = output_path(spark, data_dir, "outcome_backtest")

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.functions.scoring import ModelParams, score_loans
+from lendscope.operators import model as M
+from lendscope.operators import scorecard as SC
 from lendscope.operators import underwriting as U
 from lendscope.plans import sqltext as S
 from lendscope.plans.ingest import loans
+from lendscope.plans.modeling import labelled
 from lendscope.plans.reporting import scored_scorecard
-from lendscope.plans.scoring import published_model
+from lendscope.plans.scoring import SCORED_TABLE, published_model
 from lendscope.session import output_path
 from lendscope.sources.tables import read_table, replace_table
 
@@ -72,6 +76,7 @@ def reason_codes(spark, data_dir):
 
 DECISIONS_TABLE = "application_decisions"
 REJECTS_TABLE = "rejected_applications"
+LOSSES_TABLE = "expected_loss_summary"
 
 
 def write_decisions(uw: DataFrame, out_dir: str) -> DataFrame:
@@ -89,6 +94,34 @@ def batch_underwriting(spark, data_dir):
     return write_decisions(underwritten(spark, data_dir), output_path(spark, data_dir, "underwriting"))
 
 
+def underwrite_calibrated(apps: DataFrame, loans_df: DataFrame, params: ModelParams, out_dir: str) -> DataFrame:
+    """Decide on applications with PDs brought down to the default rate of the closed loans.
+
+    Writes the scored loans, the expected losses per sector and the decisions to ``out_dir``, and returns the decisions.
+    """
+    scored = score_loans(loans_df, params)
+    factor = M.calibration_factor(M.outcomes_by_pd(labelled(scored)))
+    calibrated_pd = M.calibrated(F.col("predicted_pd"), factor).alias("calibrated_pd")
+    table = replace_table(
+        scored.select("*", calibrated_pd).withColumn("calibrated_expected_loss", F.col("calibrated_pd") * F.col("loan_amount")),
+        f"{out_dir}/{SCORED_TABLE}",
+    )
+    calibrated_losses = table.withColumn("expected_loss", F.col("calibrated_expected_loss"))
+    replace_table(SC.expected_loss_summary(calibrated_losses), f"{out_dir}/{LOSSES_TABLE}")
+    judged = U.with_decision(U.with_segment(U.with_scores(apps, params), SC.segment_scorecard(table))).select("*", calibrated_pd)
+    decisions = judged.select(
+        "application_id", "predicted_pd", "calibrated_pd", "segment_action", "decision",
+        U.decision(F.col("calibrated_pd"), F.col("segment_action")).alias("calibrated_decision"),
+    )
+    return replace_table(decisions, f"{out_dir}/{DECISIONS_TABLE}")
+
+
+def calibrated_underwriting_run(spark, data_dir):
+    """Decide on every distinct application with PDs that match observed defaults, beside the published ones."""
+    out = output_path(spark, data_dir, "calibrated_underwriting")
+    return underwrite_calibrated(applications(spark, data_dir), loans(spark, data_dir), published_model(spark, data_dir), out)
+
+
 def decision_mix(spark, data_dir):
     """Applications, dollars and expected loss per decision, and how many lacked a segment."""
     return U.decision_mix(underwritten(spark, data_dir))
