@@ -7,7 +7,9 @@ of one root are compared. Below a root, a tree parts fingerprints by their
 distance to a vantage point. By the triangle inequality a linked pair's
 distances differ by k at most, so it suffices that both sides keep the points
 near the border. Roots with many fingerprints are parted so on the cluster,
-before any task sees them whole; the rest is parted within a task.
+before any task sees them whole; the rest is parted within a task. Where distances
+don't part such a root, its fingerprints are dealt to blocks, and every two blocks
+are compared in a group of their own.
 
 Equal fingerprints count once. Every leaf ties its groups to one member rather
 than listing pairs, and the ties of all leaves are joined to components.
@@ -109,8 +111,15 @@ def _roots(codes: int, most: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(masks, blocks - most)]
 
 
+def _by_two_blocks(members: DataFrame) -> DataFrame:
+    """Rows of each root dealt to ``blocks`` blocks, and one root for every two blocks, so that all rows still meet."""
+    own, every = F.pmod(F.xxhash64("code"), "blocks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    met = F.transform(every, lambda other: F.xxhash64("root", F.least(own, other), F.greatest(own, other)))
+    return members.select(F.explode(met).alias("root"), "code", "node")
+
+
 def _part_large(members: DataFrame, most: int, root_rows: int) -> DataFrame:
-    """Part roots of more than ``root_rows`` fingerprints by distance to a vantage point, while that helps."""
+    """Part roots until each has about ``root_rows`` fingerprints at most: by distance to a vantage point, or else by blocks."""
     done = []
     while True:
         sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.min("code").alias("vantage"))
@@ -126,9 +135,11 @@ def _part_large(members: DataFrame, most: int, root_rows: int) -> DataFrame:
                 F.when(F.col("distance") > F.col("border") - most, F.lit(1)),
             ))).alias("side"),
         )
-        worth = sides.groupBy("root", "n", "side").count().groupBy("root").agg((F.max("count") <= 0.7 * F.max("n")).alias("parts")).checkpoint()
+        worth = sides.groupBy("root", "n", "side").count().groupBy("root").agg(
+            (F.max("count") <= 0.7 * F.max("n")).alias("parts"), F.ceil(2 * F.max("n") / root_rows).alias("blocks")
+        ).checkpoint()
         done.append(members.join(large, "root", "left_anti"))
-        done.append(members.join(worth.where("NOT parts"), "root", "left_semi"))
+        done.append(_by_two_blocks(members.join(worth.where("NOT parts"), "root")))
         members = sides.join(worth.where("parts"), "root", "left_semi").select(
             F.xxhash64("root", "side").alias("root"), "code", "node"
         ).checkpoint()
