@@ -197,8 +197,10 @@ def _chances(texts, order):
     return words, chance
 
 
-@pytest.mark.parametrize(("order", "common_share"), [(2, 0), (2, 2), (3, 0.05)])
-def test_scores_equal_reading_from_left_to_right(spark, order, common_share):
+@pytest.mark.parametrize(("order", "read", "most_tasks"), [(2, 500_000, 1 << 14), (2, 50, 1 << 14), (3, 50, 3)])
+def test_scores_equal_reading_from_left_to_right(spark, monkeypatch, order, read, most_tasks):
+    monkeypatch.setattr(ngram_model, "READ", read)
+    monkeypatch.setattr(ngram_model, "MOST_TASKS", most_tasks)
     # Made-up texts of single letters.
     choice = random.Random(5)
     texts = [" ".join(choice.choices("abcdefgh", range(1, 9), k=choice.randint(0, 12))) for _ in range(40)]
@@ -207,7 +209,7 @@ def test_scores_equal_reading_from_left_to_right(spark, order, common_share):
         assert sum(chance(history, word) for word in words) + chance(history, b"new") == pytest.approx(1)
     texts += ["h new h", "new"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.score for r in ngram_model.score(docs, F.col("doc_id") < 30, order=order, common_share=common_share).collect()}
+    found = {r.doc_id: r.score for r in ngram_model.score(docs, F.col("doc_id") < 30, order=order).collect()}
     for i, text in enumerate(texts):
         row = ngram_model.tokens(text)
         expected = sum(math.log10(chance(tuple(row[max(0, k - order + 1) : k]), word)) for k, word in enumerate(row))
