@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.shared import new_folder
+from lendscope.llm.shared import new_folder, stored
 from lendscope.sources.tables import broadcast_if_small
 
 #: Payloads of fewer bytes are always kept as responses: a reference would be as long.
@@ -48,7 +48,8 @@ def write(
         F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     )
     repeated = rows.groupBy(F.col("digest").alias("repeated")).agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    found = rows.join(broadcast_if_small(repeated.drop("n"), BROADCAST_ROWS), F.col("digest") == F.col("repeated"), "left")
+    repeated = stored(repeated.drop("n"), "repeated-payloads")
+    found = rows.join(broadcast_if_small(repeated, BROADCAST_ROWS), F.col("digest") == F.col("repeated"), "left")
     size = F.octet_length("payload")
     revisit = F.coalesce((F.col("first") != F.col("id")) & (size >= LEAST_REVISIT_BYTES), F.lit(False))
     header = F.concat(
