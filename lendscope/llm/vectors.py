@@ -5,21 +5,22 @@ its signs. The signs are its code, and one number says how close it is. From
 these the cosine with a query follows up to an error with a known bound. Only
 vectors whose cosine may lie above the query's best so far are compared in full.
 
-Queries go to all tasks in blocks of bounded size; each task keeps the best few
-of its vectors, so that only those are shuffled.
+Queries go to all tasks in blocks of bounded size, one block after the other;
+each task keeps the best few of its vectors, so that only those are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.shared import pieces, stored
+from lendscope.llm.shared import new_folder, pieces, stored
 
 #: Queries that all tasks hold at once.
 QUERY_BLOCK = 8192
@@ -27,6 +28,8 @@ QUERY_BLOCK = 8192
 #: The bound on a cosine's error, in standard deviations.
 ERROR_DEVIATIONS = 4.0
 
+FOUND = "query_id long, vec_id long, score double"
+
 
 @lru_cache(maxsize=4)
 def _rotation(size: int) -> np.ndarray:
@@ -65,9 +68,8 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
 
 
-def _search(index: DataFrame, queries: dict[int, tuple[np.ndarray, np.ndarray]], k: int) -> DataFrame:
-    """The ``k`` best of each partition for each query; ``queries`` has ids and vectors by number of dimensions."""
-    shared = index.sparkSession.sparkContext.broadcast(queries)
+def _search(index: DataFrame, shared: Broadcast[dict[int, tuple[np.ndarray, np.ndarray]]], k: int) -> DataFrame:
+    """The ``k`` best of each partition for each query; ``shared`` has the queries' ids and vectors by number of dimensions."""
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {size: [(np.zeros(0), np.zeros(0, np.int64))] * len(ids) for size, (ids, _) in shared.value.items()}
@@ -106,7 +108,7 @@ def _search(index: DataFrame, queries: dict[int, tuple[np.ndarray, np.ndarray]],
                 scores, others = map(np.concatenate, zip(*found[size]))
                 yield pa.RecordBatch.from_pydict({"query_id": np.repeat(ids, counts), "vec_id": others.astype(np.int64), "score": scores})
 
-    return index.mapInArrow(best, "query_id long, vec_id long, score double")
+    return index.mapInArrow(best, FOUND)
 
 
 def nearest(
@@ -122,18 +124,20 @@ def nearest(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision;
     ties go to the smaller id. Vectors of other lengths than the query's are no candidates.
     """
+    spark = vectors.sparkSession
     index = stored(encode(vectors, id_column, vector_column), "vector-index")
     queries = index.where(is_query).select("vec_id", "vector")
     blocks = -(-queries.count() // query_block)
-    parts = []
+    found = new_folder(spark, "nearest-vectors")
+    spark.createDataFrame([], FOUND).write.parquet(found)
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
         by_size: dict[int, list] = {}
         for name, vector in zip(rows["vec_id"].to_pylist(), rows["vector"].to_pylist()):
             by_size.setdefault(len(vector), []).append((name, vector))
-        parts.append(_search(index, {size: (np.array([n for n, _ in x]), np.array([v for _, v in x])) for size, x in by_size.items()}, k))
-    if not parts:
-        parts = [_search(index, {}, k)]
+        shared = spark.sparkContext.broadcast({size: (np.array([n for n, _ in x]), np.array([v for _, v in x])) for size, x in by_size.items()})
+        _search(index, shared, k).write.mode("append").parquet(found)
+        shared.unpersist()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = reduce(DataFrame.union, parts).withColumn("rank", F.row_number().over(order))
+    ranked = spark.read.schema(FOUND).parquet(found).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
