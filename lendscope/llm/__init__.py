@@ -10,7 +10,7 @@ Each module holds one step as functions over DataFrames or columns:
 * ``url_lists``        - URL lists as they stood when a page was fetched
 * ``language``         - language identification
 * ``lines``            - removal of repeated lines
-* ``web_archive``      - web records with each payload stored once
+* ``web_archive``      - web records in WARC files that store large payloads once
 * ``ngram_model``      - log-probability of texts under an n-gram model
 * ``vector_codes``     - short codes for vectors, by codebooks for their parts
 * ``token_alignment``  - how the tokens of two tokenizers correspond

@@ -1,8 +1,10 @@
+import gzip
 import math
 import os
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -175,7 +177,21 @@ def test_archive_restores_records(spark):
     rows = {r.page_id: r for r in web_archive.read(spark, path).collect()}
     assert [rows[i].record_type for i in range(1, 6)] == ["response"] * 3 + ["revisit", "response"] and rows[4].refers_to == 3
     assert {r.page_id: r.payload.decode() for r in web_archive.restore(spark, path).collect()} == {i: html or "" for i, _, html in pages}
-    assert spark.read.parquet(f"{path}/payloads").count() == 3
+    # The files themselves hold five records: four with their own payload, and the revisit without one.
+    files = b"".join(gzip.decompress(file.read_bytes()) for file in sorted(Path(path).glob("*.gz")))
+    assert files.count(b"WARC/1.1\r\n") == 5 and files.count(b"short\r\n\r\n") == 2 and files.count(page.encode()) == 1
+
+
+def test_archive_files_keep_any_payload(spark):
+    # Made-up pages: line breaks at all places and across the reader's buffers, and an archive's record within a page.
+    chance = random.Random(4)
+    record = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    pages = ["a\r\n", "a\r\n\r\n", "\r\n", "\r", record, record * 20, "a\r"] + ["".join(chance.choices("\r\n\r\na", k=k)) for k in (9, 200, 300_000)]
+    rows = [(i, f"http://{i}/", html) for i, html in enumerate(pages)]
+    for parts in (1, 5):
+        path = web_archive.write(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(parts))
+        assert {r.page_id: r.payload.decode() for r in web_archive.restore(spark, path).collect()} == dict(enumerate(pages))
+        assert {r.page_id: r.payload_bytes for r in web_archive.read(spark, path).collect()} == {i: len(html) for i, html in enumerate(pages)}
 
 
 def _chances(texts, order):
