@@ -232,6 +232,18 @@ def test_scores_equal_reading_from_left_to_right(spark, monkeypatch, order, read
         assert found[i] == pytest.approx(expected)
 
 
+def test_words_depend_on_the_four_before_them(spark):
+    # Made-up texts: only the first word tells the last one.
+    texts = ["a x y z b", "c x y z d"] * 5 + ["a x y z d"]
+    _, chance = _chances(texts[:10], 5)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in ngram_model.score(docs, F.col("doc_id") < 10).collect()}
+    for i, text in enumerate(texts):
+        row = ngram_model.tokens(text)
+        assert found[i] == pytest.approx(sum(math.log10(chance(tuple(row[max(0, k - 4) : k]), word)) for k, word in enumerate(row)))
+    assert found[0] > found[10] + 1
+
+
 def test_pairs_that_occur_twice_count_in_a_large_corpus(spark):
     # Made-up words: "left right" is two of 300,000 pairs.
     filler = " ".join(f"w{i % 1000}" for i in range(3000))
