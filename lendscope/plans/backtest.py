@@ -91,7 +91,7 @@ def walk_forward(loans: DataFrame) -> list[tuple]:
             known = vectors.where((F.col("approved") < year) & (F.col("closed") < year))
             model = M.fit_logistic(known, weights, vocab, scaling, tol=1e-8, sum_weights=float(sum(learnt)))
             scored = score_loans(closed.where(F.col("approved") == year), model.params())
-            area = M.roc_auc(M.outcomes_by_pd(scored)).first()["roc_auc"]
+            area = M.roc_auc(scored).first()["roc_auc"]
         return year, sum(learnt), learnt[1], sum(tested), tested[1], area
 
     with ThreadPool(PARALLEL_FITS) as pool:
