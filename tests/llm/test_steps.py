@@ -265,3 +265,20 @@ def test_copies_of_a_text_count_once_in_training(spark):
     rows = [(f"word{i} other", "aa") for i in range(40)] + [("same text", "aa")] * 2000 + [("zzz xxx", "bb")]
     sample = language._sample(spark.createDataFrame(rows, "text string, lang string"), 100)
     assert len(sample) == 42
+
+
+def test_long_ngrams_are_counted_only_where_they_can_occur_twice(spark, monkeypatch):
+    kept = []
+    store = ngram_model._stored
+
+    def spied(df, name):
+        kept.append(store(df, name))
+        return kept[-1]
+
+    monkeypatch.setattr(ngram_model, "_stored", spied)
+    # Made-up texts: of all pairs of words, only "a b" and "b c" occur twice.
+    texts = ["a b c d", "a b c e", "f g h i", "i h g f"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert ngram_model.score(docs.coalesce(1), F.lit(True), order=3).count() == 4
+    asked = [row for df in kept if "n" in df.columns for row in df.where("size = 3 and n is not null").collect()]
+    assert asked and sum(len(ngram_model._from_planes(row.n, "int64")) for row in asked) == 1
