@@ -76,3 +76,18 @@ def test_groups_of_random_ends():
         a, b = (sorted({n, *(x for x in range(1, n) if chance.random() < share)}) for share in (0.9, chance.random()))
         inside = token_alignment.inside_groups(a, b)
         assert inside == tuple([i for i, end in enumerate(x) if end not in other] for x, other in ((a, b), (b, a)))
+
+
+def test_words_are_encoded_once(files):
+    aligner = token_alignment.Aligner(word_bpe.tokenizer_text(files[0]), token_alignment.piece_model(files[1]))
+    encoded, pieces = [], aligner.pieces
+
+    class Spy:
+        def encode(self, texts, **options):
+            encoded.extend(texts)
+            return pieces.encode(texts, **options)
+
+    aligner.pieces = Spy()
+    found = aligner.align(["the cat sat", "the cat sat on the mat"]) + aligner.align(["on the cat"])
+    assert [x["n_groups"] for x in found] == [3, 6, 3]
+    assert sorted(encoded) == ["cat", "mat", "on", "sat", "the"]
