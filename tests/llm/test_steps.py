@@ -282,3 +282,22 @@ def test_long_ngrams_are_counted_only_where_they_can_occur_twice(spark, monkeypa
     assert ngram_model.score(docs.coalesce(1), F.lit(True), order=3).count() == 4
     asked = [row for df in kept if "n" in df.columns for row in df.where("size = 3 and n is not null").collect()]
     assert asked and sum(len(ngram_model._from_planes(row.n, "int64")) for row in asked) == 1
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_texts_are_read_word_by_word_along_the_arcs(order):
+    chance = np.random.default_rng(5)
+    lengths = np.array([1, 3, 70_000, 2, 40_000, 1])
+    arcs, failures = (-chance.random((order, lengths.sum())) for _ in range(2))
+    expected, at = [], 0
+    for length in lengths:
+        state, steps = 0, []
+        for i in range(at, at + length):
+            reads = chance.integers(0, state + 1)
+            arcs[reads + 1 :, i] = np.nan
+            steps += [*failures[reads + 1 : state + 1, i], arcs[reads, i]]
+            state = min(reads + 1, order - 1)
+        expected.append(math.fsum(steps))
+        at += length
+    found = ngram_model._read(lengths, list(arcs), list(failures))
+    assert isinstance(found, np.ndarray) and found.tolist() == pytest.approx(expected, rel=1e-12)
