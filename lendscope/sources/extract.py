@@ -4,8 +4,8 @@ The extract is read with every field as text and the used columns are bound
 by name, so extra or reordered columns in a delivery do not matter. Exact
 null tokens become nulls. Parquet deliveries are read directly; CSV
 deliveries are read as headed text with doubled-quote escaping (set
-``multiline=True`` for files with quoted line breaks, which cannot then be
-split across tasks).
+``multiline=True`` for files with quoted line breaks; large ones are read in
+parts, see ``csv_records``).
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import null_tokens_to_null
+from lendscope.session import output_path
+from lendscope.sources.csv_records import has_large_file, read_large_csv
 from lendscope.sources.tables import broadcast_if_small, read_table, replace_table
 
 EXTRACT_TABLE = "loan_extract"
@@ -58,11 +60,15 @@ def _read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
         .option("inferSchema", False)
     )
     try:
-        return reader.csv(path)
+        whole = reader.csv(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"extract not found at {path}") from exc
         raise
+    if multiline and has_large_file(spark, path):
+        in_parts = read_large_csv(spark, path, whole.columns, output_path(spark, path, "csv_records"))
+        return whole if in_parts is None else in_parts
+    return whole
 
 
 def scan_extract_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from lendscope.functions.dates import as_utc, utc_hour
 from lendscope.operators.reports import expected_loss_matrix
 from lendscope.plans import ingest as P
 from lendscope.plans import reporting as RP
+from lendscope.sources import csv_records
 from lendscope.sources.extract import USED_COLUMNS, head_sample, scan_extract, scan_extract_csv
 from lendscope.streaming.common import latest_per_key, write_batch
 from tests.oracle import assert_same, duck
@@ -37,6 +38,45 @@ def test_csv_scan_binds_by_name(spark, tmp_path):
     assert list(rows[2].asDict()) == ["loan_id", *USED_COLUMNS]
 
 
+def _large_delivery(path, end, odd=""):
+    # Made-up lines for the tests: line breaks, doubled quotes and commas inside values, and empty lines between records.
+    names = ['"Two\nLines, Inc"', '"Made ""Up"""', '"\n\n"', "Plain", '""', '"a\r\nb"', '""",\n,"""', *["Plain"] * 13]
+    header = "LoanStatus,BorrState,loan_id,BorrName,Program,GrossApproval,NaicsCode,TermInMonths,ApprovalDate"
+    lines = [f"PIF,NA,{i},{names[i % len(names)]},7A,5,722511,84,2021-03-05" + end * (i % 50 == 0) for i in range(2_000)]
+    path.write_bytes((end.join([header, *lines[:900], *([odd] if odd else []), *lines[900:]]) + end).encode())
+
+
+@pytest.fixture
+def small_parts(spark, monkeypatch):
+    """Files count as large, and have parts of 8,000 bytes."""
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 10_000)
+    settings = {"spark.sql.files.maxPartitionBytes": "8000", "spark.sql.files.openCostInBytes": "100"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path, small_parts, monkeypatch, end):
+    path = tmp_path / "large.csv"
+    _large_delivery(path, end)
+    found = scan_extract_csv(spark, str(path), multiline=True)
+    per_task = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000 and max(per_task) < 500
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 1 << 40)
+    assert sorted(found.collect(), key=repr) == sorted(scan_extract_csv(spark, str(path), multiline=True).collect(), key=repr)
+
+
+def test_large_csv_file_with_stray_quotes_keeps_its_rows(spark, tmp_path, small_parts):
+    path = tmp_path / "stray.csv"
+    _large_delivery(path, "\n", odd='PIF,TX,5000,Pipes 12",7A,5,722511,84,2021-03-05')
+    rows = {row["loan_id"]: row["BorrName"] for row in scan_extract_csv(spark, str(path), multiline=True).collect()}
+    assert len(rows) == 2_001 and rows[5000] == 'Pipes 12"' and rows[1980] == "Two\nLines, Inc"
+
+
 def test_csv_scan_missing_file_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         scan_extract_csv(spark, str(tmp_path / "absent.csv"))
