@@ -8,7 +8,7 @@ from lendscope.operators.reports import expected_loss_matrix
 from lendscope.plans import ingest as P
 from lendscope.plans import reporting as RP
 from lendscope.sources import csv_records
-from lendscope.sources.extract import USED_COLUMNS, head_sample, scan_extract, scan_extract_csv
+from lendscope.sources.extract import USED_COLUMNS, head_sample, scan_extract, scan_extract_csv, scan_unnumbered_csv
 from lendscope.streaming.common import latest_per_key, write_batch
 from tests.oracle import assert_same, duck
 
@@ -77,6 +77,16 @@ def test_large_csv_file_with_stray_quotes_keeps_its_rows(spark, tmp_path, small_
     assert len(rows) == 2_001 and rows[5000] == 'Pipes 12"' and rows[1980] == "Two\nLines, Inc"
 
 
+def test_large_delivery_is_loaded_in_parts(spark, tmp_path, small_parts, monkeypatch):
+    path = tmp_path / "large.csv"
+    _large_delivery(path, "\n")
+    lines = scan_unnumbered_csv(spark, str(path), multiline=True).groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in lines) < 500
+    in_parts = sorted(P.load_csv_delivery(spark, str(path), str(tmp_path / "parts")).collect())
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 1 << 40)
+    assert len(in_parts) == 2_000 and in_parts == sorted(P.load_csv_delivery(spark, str(path), str(tmp_path / "whole")).collect())
+
+
 def test_csv_scan_missing_file_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         scan_extract_csv(spark, str(tmp_path / "absent.csv"))
