@@ -126,7 +126,7 @@ def load_csv_delivery(spark: SparkSession, path: str, out_dir: str, multiline: b
 
     Lines are numbered repeatably (see ``number_lines``); those without a readable approval date go to the
     quarantine under their number. A missing delivery or column is an error. Without line breaks inside quoted
-    values, ``multiline=False`` lets Spark split large files.
+    values, ``multiline=False`` lets Spark split large files without storing their lines first.
     """
     lines = number_lines(scan_unnumbered_csv(spark, path, multiline), f"{out_dir}/numbered_lines")
     return _store(lines, out_dir)
